@@ -85,7 +85,7 @@ def read_latest_snapshot(snapshots: DataFrame) -> DataFrame:
     snapshot_id)``; with snapshots stored partitioned by id the join prunes files.
     """
     newest = snapshots.groupBy("symbol").agg(F.max("snapshot_id").alias("snapshot_id"))
-    return snapshots.join(newest, ["symbol", "snapshot_id"], "left_semi")
+    return snapshots.join(newest, ["symbol", "snapshot_id"], "left_semi").select(*snapshots.columns)
 
 
 def candle_revisions(snapshots: DataFrame) -> DataFrame:

@@ -58,11 +58,11 @@ def chunk_with_halo(
 ) -> DataFrame:
     """Assign ``chunk`` = pos // chunk_rows and copy edge rows into neighbour chunks.
 
-    Adds ``chunk`` and ``halo`` (true on copies). ``back`` and ``ahead`` must be smaller
-    than ``chunk_rows``.
+    Adds ``chunk`` and ``halo`` (true on copies). ``back`` and ``ahead`` must not exceed
+    ``chunk_rows``.
     """
-    if back >= chunk_rows or ahead >= chunk_rows:
-        raise ValueError("halo must be smaller than a chunk")
+    if back > chunk_rows or ahead > chunk_rows:
+        raise ValueError("a halo cannot exceed a chunk")
     p = F.col(pos)
     own = F.floor(p / chunk_rows)
     offset = p % chunk_rows

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import candles as candle_ops
-from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, splits, store
+from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training
 from candlewick.operators.monitoring import with_time
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.outcomes_job import backfill_outcomes
+from candlewick.plans import training_job
 from candlewick.plans.store_job import write_snapshot
 from candlewick.session import new_folder
 from candlewick.sources import prices as price_src
@@ -395,3 +396,108 @@ def backfill_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFram
         tables.coin_responses(spark, data_dir),
         new_folder(spark, "outcomes"),
     ).merged
+
+
+# ---------------------------------------------------------------- models
+
+_RETRAINED: dict[tuple[str, str], object] = {}
+
+
+def _retrained(spark: SparkSession, data_dir: str):
+    """The retrain job's result for this session and table folder, run once."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _RETRAINED:
+        _RETRAINED[key] = training_job.retrain(
+            tables.feature_rows(spark, data_dir),
+            tables.training_runs(spark, data_dir),
+            new_folder(spark, "training"),
+        )
+    return _RETRAINED[key]
+
+
+def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one class-weighted boosted-tree model per symbol (rate 0.1, depth 3, 50 trees)
+    on its training split; returns each model's fit on its own rows."""
+    data = training_job.prepare(tables.feature_rows(spark, data_dir))
+    settings = training.Settings(0.1, 3, 50)
+
+    def task(symbol):
+        def run():
+            rows = training.with_weight(data.train.where(F.col("symbol") == symbol), data.weights[symbol])
+            return training.fit_classifier(rows, settings, n_rows=data.sizes[symbol])
+        return run
+
+    models = dict(zip(data.symbols, training.run_parallel([task(s) for s in data.symbols], 8)))
+    scored = training_job.score_by_symbol(models, data.train)
+    return evaluation.classification_metrics(
+        scored, ["symbol"], F.col("predicted_class"), F.when(F.col("label") == 1, "VOLATILE").otherwise("CALM"), "VOLATILE"
+    ).select("symbol", F.col("n").alias("n_rows"), F.col("accuracy").alias("train_accuracy"), F.col("f1").alias("train_f1"))
+
+
+def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosting settings per symbol chosen by mean positive-class F1 over three folds."""
+    return training.search_table(spark, _retrained(spark, data_dir).search)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized per-feature importance of each symbol's chosen model."""
+    return training.feature_importance_rows(spark, _retrained(spark, data_dir).models)
+
+
+def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One new run per symbol: search, refit, evaluate, check, record and gate."""
+    return _retrained(spark, data_dir).runs
+
+
+def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload each saved model and count shape violations on its holdout plus a zero row."""
+    result = _retrained(spark, data_dir)
+    data = training_job.prepare(tables.feature_rows(spark, data_dir))
+    rows = []
+    for symbol, path in sorted(result.paths.items()):
+        holdout = data.test.where(F.col("symbol") == symbol)
+        bad = training_job.validate_scores(path, holdout)
+        rows.append((symbol, holdout.count() + 1, bad, bad == 0))
+    return spark.createDataFrame(rows, "symbol string, n_checked long, n_violations long, passed boolean")
+
+
+def _score_compacted(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    result = _retrained(spark, data_dir)
+    versions = spark.createDataFrame(
+        [(s, v) for s, v in result.model_versions.items()], "symbol string, _version int"
+    )
+    scored = training_job.score_by_symbol(result.models, rows).join(versions, "symbol", "left")
+    return scored.withColumn("model_version", scoring.version_label(F.col("_version"))).drop("_version")
+
+
+def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every complete stored feature row with its symbol's newly chosen model."""
+    compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))
+    complete_rows = compacted.where(scoring.first_missing_feature().isNull())
+    scored = _score_compacted(spark, data_dir, complete_rows)
+    return scored.select(
+        scoring.prediction_id(F.col("symbol"), F.col("event_timestamp"), F.col("model_version")).alias("prediction_id"),
+        "symbol",
+        "event_timestamp",
+        F.col("predicted_class").alias("prediction"),
+        F.col("probability_volatile").alias("probability"),
+        "model_version",
+    )
+
+
+def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up each requested symbol's current features, score them and append to the log."""
+    rows = tables.feature_rows(spark, data_dir)
+    log = tables.prediction_log(spark, data_dir)
+    as_of = _newest_event(rows)
+    looked = store.lookup_features(rows, log, as_of).withColumn("missing_feature", scoring.first_missing_feature())
+    work = new_folder(spark, "serving")
+    looked.where(F.col("missing_feature").isNotNull()).select("symbol", "missing_feature").write.parquet(
+        f"{work}/rejected_requests"
+    )
+    accepted = looked.where(F.col("missing_feature").isNull())
+    scored = _score_compacted(spark, data_dir, accepted)
+    new_rows = scoring.prediction_rows(scored, as_of)
+    appended = new_rows.join(log.select("prediction_id"), "prediction_id", "left_anti")
+    appended.write.mode("append").parquet(f"{work}/prediction_log")
+    return spark.read.parquet(f"{work}/prediction_log")

@@ -15,7 +15,7 @@ from candlewick.operators import drift, evaluation, monitoring, outcomes, regist
 from candlewick.operators.monitoring import with_time
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.outcomes_job import backfill_outcomes
-from candlewick.plans import training_job
+from candlewick.plans import monitor_job, training_job
 from candlewick.plans.store_job import write_snapshot
 from candlewick.session import new_folder
 from candlewick.sources import prices as price_src
@@ -501,3 +501,15 @@ def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     appended = new_rows.join(log.select("prediction_id"), "prediction_id", "left_anti")
     appended.write.mode("append").parquet(f"{work}/prediction_log")
     return spark.read.parquet(f"{work}/prediction_log")
+
+
+def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift, live accuracy, model version and latency per symbol as metric points."""
+    rows = tables.feature_rows(spark, data_dir)
+    cycle = monitor_job.monitor_cycle(rows, tables.prediction_log(spark, data_dir), tables.metric_points(spark, data_dir))
+    work = new_folder(spark, "monitoring")
+    stored = cycle.cache()
+    detected = drift.drift_summary(drift.ks_drift_by_feature(rows))
+    monitor_job.drift_requests(stored, detected).write.mode("append").parquet(f"{work}/retrain_requests")
+    monitor_job.as_metric_points(stored).write.mode("append").parquet(f"{work}/metric_points")
+    return stored

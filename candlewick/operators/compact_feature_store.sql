@@ -1,19 +1,19 @@
 -- One current row per (symbol, event_timestamp): the newest write, NaN read as null.
 SELECT symbol, event_timestamp, created_timestamp,
-       nullif(volatility_10m, 'NaN'::FLOAT) AS volatility_10m,
-       nullif(volatility_30m, 'NaN'::FLOAT) AS volatility_30m,
-       nullif(volatility_ratio, 'NaN'::FLOAT) AS volatility_ratio,
-       nullif(rsi_14, 'NaN'::FLOAT) AS rsi_14,
-       nullif(volume_spike, 'NaN'::FLOAT) AS volume_spike,
-       nullif(volume_trend, 'NaN'::FLOAT) AS volume_trend,
-       nullif(price_range_30m, 'NaN'::FLOAT) AS price_range_30m,
-       nullif(sma_10_vs_sma_30, 'NaN'::FLOAT) AS sma_10_vs_sma_30,
-       nullif(max_drawdown_30m, 'NaN'::FLOAT) AS max_drawdown_30m,
-       nullif(candle_body_avg, 'NaN'::FLOAT) AS candle_body_avg,
+       CASE WHEN isnan(volatility_10m) THEN NULL ELSE volatility_10m END AS volatility_10m,
+       CASE WHEN isnan(volatility_30m) THEN NULL ELSE volatility_30m END AS volatility_30m,
+       CASE WHEN isnan(volatility_ratio) THEN NULL ELSE volatility_ratio END AS volatility_ratio,
+       CASE WHEN isnan(rsi_14) THEN NULL ELSE rsi_14 END AS rsi_14,
+       CASE WHEN isnan(volume_spike) THEN NULL ELSE volume_spike END AS volume_spike,
+       CASE WHEN isnan(volume_trend) THEN NULL ELSE volume_trend END AS volume_trend,
+       CASE WHEN isnan(price_range_30m) THEN NULL ELSE price_range_30m END AS price_range_30m,
+       CASE WHEN isnan(sma_10_vs_sma_30) THEN NULL ELSE sma_10_vs_sma_30 END AS sma_10_vs_sma_30,
+       CASE WHEN isnan(max_drawdown_30m) THEN NULL ELSE max_drawdown_30m END AS max_drawdown_30m,
+       CASE WHEN isnan(candle_body_avg) THEN NULL ELSE candle_body_avg END AS candle_body_avg,
        hour_of_day, day_of_week,
-       nullif(fear_greed, 'NaN'::FLOAT) AS fear_greed,
-       nullif(market_cap_change_24h, 'NaN'::FLOAT) AS market_cap_change_24h,
-       nullif(btc_dominance, 'NaN'::FLOAT) AS btc_dominance,
+       CASE WHEN isnan(fear_greed) THEN NULL ELSE fear_greed END AS fear_greed,
+       CASE WHEN isnan(market_cap_change_24h) THEN NULL ELSE market_cap_change_24h END AS market_cap_change_24h,
+       CASE WHEN isnan(btc_dominance) THEN NULL ELSE btc_dominance END AS btc_dominance,
        label
 FROM feature_rows
 QUALIFY row_number() OVER (PARTITION BY symbol, event_timestamp ORDER BY created_timestamp DESC) = 1

@@ -29,6 +29,12 @@ def run_duckdb(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _seq_items(v):
+    if v is None or (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)):
+        return None
+    return tuple(float(np.float32(x)) if isinstance(x, (float, np.floating)) else x for x in v)
+
+
 def _map_items(v):
     if v is None:
         return None
@@ -50,7 +56,7 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
         elif pd.api.types.is_float_dtype(s):
             s = s.astype("float64")
         elif s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], (list, np.ndarray)):
-            s = s.map(lambda v: None if v is None else tuple(v))
+            s = s.map(_seq_items)
         elif s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], dict):
             s = s.map(_map_items)
         out[c] = s
@@ -61,6 +67,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     """Same columns and the same multiset of rows, floats within ``rel``."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
+    if len(actual) == 0:
+        return
     cols = list(actual.columns)
     a = _normalise(actual, cols)
     e = _normalise(expected, cols)

@@ -77,3 +77,41 @@ def chunk_with_halo(
         .withColumn("halo", F.col("_target.halo"))
         .drop("_target")
     )
+
+
+def running_sums(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    cols: list[str],
+    n_buckets: int = 64,
+) -> DataFrame:
+    """Running sums of ``cols`` per group in ``order``, without a window over a group.
+
+    ``df`` holds one row per ``(keys, order)``. Approximate quantiles cut each group
+    into ``n_buckets`` value ranges (equal values share a bucket); the bucket totals
+    get a running sum over the few buckets, and a window inside each bucket adds its
+    own running sum. Adds ``cum_<col>`` (sum over rows with ``order`` up to this one)
+    and ``total_<col>`` (the group's total).
+    """
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
+    tagged = df.join(bounds, keys).withColumn(
+        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
+    ).drop("_bounds")
+    sums = tagged.groupBy(*keys, "_b").agg(*[F.sum(c).alias(c) for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = sums.select(
+        *keys,
+        "_b",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in cols],
+        *[F.sum(c).over(whole).alias(f"total_{c}") for c in cols],
+    )
+    joined = tagged.join(offsets, [*keys, "_b"])
+    inside = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.sum(c).over(inside) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols],
+        *[F.col(f"total_{c}") for c in cols],
+    )

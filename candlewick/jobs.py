@@ -513,3 +513,32 @@ def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor_job.drift_requests(stored, detected).write.mode("append").parquet(f"{work}/retrain_requests")
     monitor_job.as_metric_points(stored).write.mode("append").parquet(f"{work}/metric_points")
     return stored
+
+
+def score_onnx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score complete stored feature rows from each symbol's exported model file.
+
+    Each symbol's newly trained model is written once as an ONNX file in the work
+    folder; workers open the file once and score Arrow batches of rows.
+    """
+    import os
+
+    from candlewick.operators.onnx_export import export_onnx, score_with_onnx
+
+    result = _retrained(spark, data_dir)
+    folder = new_folder(spark, "onnx")
+    os.makedirs(folder, exist_ok=True)
+    compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))
+    complete_rows = compacted.where(scoring.first_missing_feature().isNull())
+    parts = []
+    for symbol, model in sorted(result.models.items()):
+        path = export_onnx(model, os.path.join(folder, f"{symbol}.onnx"))
+        parts.append(
+            score_with_onnx(complete_rows.where(F.col("symbol") == symbol), path).select(
+                "symbol", "event_timestamp", "prediction", "probability", F.lit(path).alias("model_file")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -1,0 +1,204 @@
+"""Export a trained boosted-tree model to an ONNX file, and score with such a file.
+
+The file holds one tree-ensemble node (the ONNX-ML ``TreeEnsembleRegressor``) that
+sums the weighted trees into a margin, then ``P(VOLATILE) = sigmoid(2 * margin)``
+(the logistic loss of MLlib's boosted trees), the two class probabilities and the
+label. Input ``features`` is float ``[n, 15]`` in model order; outputs are ``label``
+int64 ``[n, 1]`` and ``probabilities`` float ``[n, 2]``, CALM first.
+
+The protobuf messages are written directly with the wire format (no ONNX package is
+needed to write them); onnxruntime reads them back.
+"""
+
+from __future__ import annotations
+
+import struct
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from candlewick.schema import CLASS_NAMES, FEATURES
+
+FLOAT, INT64, BOOL = 1, 7, 9
+ATTR_FLOAT, ATTR_INT, ATTR_STRING, ATTR_FLOATS, ATTR_INTS, ATTR_STRINGS = 1, 2, 3, 6, 7, 8
+
+
+def _varint(n: int) -> bytes:
+    n &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _key(field: int, wire: int) -> bytes:
+    return _varint((field << 3) | wire)
+
+
+def _len(field: int, payload: bytes) -> bytes:
+    return _key(field, 2) + _varint(len(payload)) + payload
+
+
+def _str(field: int, text: str) -> bytes:
+    return _len(field, text.encode())
+
+
+def _int(field: int, value: int) -> bytes:
+    return _key(field, 0) + _varint(value)
+
+
+def _attr(name: str, value) -> bytes:
+    out = _str(1, name)
+    if isinstance(value, float):
+        return out + _key(2, 5) + struct.pack("<f", value) + _int(20, ATTR_FLOAT)
+    if isinstance(value, int):
+        return out + _int(3, value) + _int(20, ATTR_INT)
+    if isinstance(value, str):
+        return out + _len(4, value.encode()) + _int(20, ATTR_STRING)
+    kind, items = value
+    if kind == "floats":
+        return out + _len(7, struct.pack(f"<{len(items)}f", *items)) + _int(20, ATTR_FLOATS)
+    if kind == "ints":
+        return out + _len(8, b"".join(_varint(i) for i in items)) + _int(20, ATTR_INTS)
+    return out + b"".join(_len(9, s.encode()) for s in items) + _int(20, ATTR_STRINGS)
+
+
+def _node(op: str, inputs: list[str], outputs: list[str], attrs: dict | None = None, domain: str = "") -> bytes:
+    out = b"".join(_str(1, i) for i in inputs) + b"".join(_str(2, o) for o in outputs) + _str(4, op)
+    out += b"".join(_len(5, _attr(k, v)) for k, v in (attrs or {}).items())
+    return out + (_str(7, domain) if domain else b"")
+
+
+def _value_info(name: str, elem: int, dims: list) -> bytes:
+    shape = b"".join(_len(1, _str(2, d) if isinstance(d, str) else _int(1, d)) for d in dims)
+    tensor = _int(1, elem) + _len(2, shape)
+    return _str(1, name) + _len(2, _len(1, tensor))
+
+
+def _const(name: str, values: list[float]) -> bytes:
+    return _int(1, len(values)) + _int(2, FLOAT) + _len(4, struct.pack(f"<{len(values)}f", *values)) + _str(8, name)
+
+
+def tree_ensemble(model: PipelineModel) -> tuple[dict, float]:
+    """The ensemble attributes of a fitted GBT (last pipeline stage) and its tree count."""
+    gbt = model.stages[-1]
+    weights = list(gbt.treeWeights)
+    attrs = {k: [] for k in ("tree", "node", "feature", "value", "mode", "true", "false")}
+    targets = {k: [] for k in ("tree", "node", "weight")}
+    for t, jtree in enumerate(gbt._java_obj.trees()):
+        counter = [0]
+
+        def visit(node) -> int:
+            my_id = counter[0]
+            counter[0] += 1
+            idx = len(attrs["tree"])
+            for k in attrs:
+                attrs[k].append(None)
+            attrs["tree"][idx], attrs["node"][idx] = t, my_id
+            if node.getClass().getSimpleName() == "InternalNode":
+                split = node.split()
+                left = visit(node.leftChild())
+                right = visit(node.rightChild())
+                attrs["feature"][idx] = int(split.featureIndex())
+                attrs["value"][idx] = float(split.threshold())
+                attrs["mode"][idx] = "BRANCH_LEQ"
+                attrs["true"][idx], attrs["false"][idx] = left, right
+            else:
+                attrs["feature"][idx], attrs["value"][idx], attrs["mode"][idx] = 0, 0.0, "LEAF"
+                attrs["true"][idx], attrs["false"][idx] = 0, 0
+                targets["tree"].append(t)
+                targets["node"].append(my_id)
+                targets["weight"].append(weights[t] * float(node.prediction()))
+            return my_id
+
+        visit(jtree.rootNode())
+    return {
+        "nodes_treeids": ("ints", attrs["tree"]),
+        "nodes_nodeids": ("ints", attrs["node"]),
+        "nodes_featureids": ("ints", attrs["feature"]),
+        "nodes_values": ("floats", attrs["value"]),
+        "nodes_modes": ("strings", attrs["mode"]),
+        "nodes_truenodeids": ("ints", attrs["true"]),
+        "nodes_falsenodeids": ("ints", attrs["false"]),
+        "target_treeids": ("ints", targets["tree"]),
+        "target_nodeids": ("ints", targets["node"]),
+        "target_ids": ("ints", [0] * len(targets["tree"])),
+        "target_weights": ("floats", targets["weight"]),
+        "n_targets": 1,
+        "aggregate_function": "SUM",
+        "post_transform": "NONE",
+    }, len(weights)
+
+
+def onnx_bytes(model: PipelineModel) -> bytes:
+    """The serialized ONNX model for a fitted GBT pipeline."""
+    ensemble, _ = tree_ensemble(model)
+    nodes = [
+        _node("TreeEnsembleRegressor", ["features"], ["margin"], ensemble, domain="ai.onnx.ml"),
+        _node("Mul", ["margin", "two"], ["twice"]),
+        _node("Sigmoid", ["twice"], ["p_volatile"]),
+        _node("Sub", ["one", "p_volatile"], ["p_calm"]),
+        _node("Concat", ["p_calm", "p_volatile"], ["probabilities"], {"axis": 1}),
+        _node("Greater", ["p_volatile", "half"], ["is_volatile"]),
+        _node("Cast", ["is_volatile"], ["label"], {"to": INT64}),
+    ]
+    graph = b"".join(_len(1, n) for n in nodes) + _str(2, "volatility_classifier")
+    graph += _len(5, _const("two", [2.0])) + _len(5, _const("one", [1.0])) + _len(5, _const("half", [0.5]))
+    graph += _len(11, _value_info("features", FLOAT, ["n", len(FEATURES)]))
+    graph += _len(12, _value_info("label", INT64, ["n", 1]))
+    graph += _len(12, _value_info("probabilities", FLOAT, ["n", 2]))
+    opsets = _len(8, _str(1, "") + _int(2, 13)) + _len(8, _str(1, "ai.onnx.ml") + _int(2, 3))
+    return _int(1, 8) + opsets + _str(2, "candlewick") + _len(7, graph)
+
+
+def export_onnx(model: PipelineModel, path: str) -> str:
+    """Write the model's ONNX file to ``path`` (shared storage on a cluster)."""
+    with open(path, "wb") as fh:
+        fh.write(onnx_bytes(model))
+    return path
+
+
+SCORE_TYPE = T.StructType([T.StructField("label", T.LongType()), T.StructField("p_volatile", T.DoubleType())])
+
+
+def onnx_scorer(path: str, batch_size: int = 4096):
+    """A column function scoring a float array of the 15 features with the file at
+    ``path``; each Python worker opens the file once and reuses the session."""
+
+    def make_predict_fn():
+        import onnxruntime as ort
+
+        session = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
+
+        def predict(x: np.ndarray):
+            label, probs = session.run(["label", "probabilities"], {"features": x.astype(np.float32)})
+            return {"label": label[:, 0].astype(np.int64), "p_volatile": probs[:, 1].astype(np.float64)}
+
+        return predict
+
+    return predict_batch_udf(
+        make_predict_fn, return_type=SCORE_TYPE, batch_size=batch_size, input_tensor_shapes=[[len(FEATURES)]]
+    )
+
+
+def score_with_onnx(rows: DataFrame, path: str) -> DataFrame:
+    """Class name and P(VOLATILE) for rows with all 15 features, from an ONNX file."""
+    scorer = onnx_scorer(path)
+    vector: Column = F.array(*[F.col(f).cast("float") for f in FEATURES])
+    scored = rows.withColumn("_s", scorer(vector))
+    return scored.withColumn("probability", F.col("_s.p_volatile")).withColumn(
+        "prediction", F.when(F.col("_s.label") == 1, CLASS_NAMES[1]).otherwise(CLASS_NAMES[0])
+    ).drop("_s")
+
+
+__all__ = ["export_onnx", "onnx_bytes", "score_with_onnx", "pd"]

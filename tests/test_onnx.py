@@ -1,0 +1,27 @@
+"""An exported model file scores like the Spark model it came from."""
+
+import os
+import tempfile
+
+import numpy as np
+import onnxruntime as ort
+
+from candlewick.operators import onnx_export, training
+from candlewick.plans import training_job
+from candlewick.sources import tables
+
+
+def test_onnx_file_matches_spark_model(spark, sf001):
+    data = training_job.prepare(tables.feature_rows(spark, sf001))
+    model = training.fit_classifier(training.with_weight(data.train, 1.5), training.Settings(0.1, 3, 10), n_rows=5000)
+    path = onnx_export.export_onnx(model, os.path.join(tempfile.mkdtemp(prefix="onnx-"), "m.onnx"))
+    session = ort.InferenceSession(path)
+    label, probs = session.run(None, {"features": np.zeros((1, 15), np.float32)})
+    assert label.shape == (1, 1) and probs.shape == (1, 2) and abs(float(probs.sum()) - 1) < 1e-6
+    spark_scores = training.score(model, data.test).select("event_timestamp", "probability_volatile", "predicted_class")
+    onnx_scores = onnx_export.score_with_onnx(data.test, path).select("event_timestamp", "probability", "prediction")
+    joined = spark_scores.join(onnx_scores, "event_timestamp").toPandas()
+    assert len(joined) == data.test.count()
+    assert (joined.probability_volatile - joined.probability).abs().max() < 1e-5
+    close_to_half = (joined.probability - 0.5).abs() < 1e-5
+    assert (joined.predicted_class[~close_to_half] == joined.prediction[~close_to_half]).all()

@@ -65,3 +65,13 @@ def to_timestamp_value(value) -> Column:
     if isinstance(value, str):
         return F.lit(value).cast("timestamp")
     return F.lit(value).cast("timestamp")
+
+
+def scalar_timestamp(df, expr: Column) -> Column:
+    """Evaluate a one-row timestamp aggregate once and return it as a literal.
+
+    A default such as "the newest event time" is used in several expressions; as a
+    literal it is computed by one small job instead of once per expression.
+    """
+    value = df.select(expr.alias("v")).first()["v"]
+    return F.lit(value).cast("timestamp")

@@ -10,21 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.time import scalar_timestamp
 from candlewick.operators import candles as candle_ops
 from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training
+from candlewick.operators.context import candle_dates, daily_sentiment as fill_sentiment
+from candlewick.operators.context import market_context
+from candlewick.operators.features import price_features
+from candlewick.operators.labels import label_volatility as label_rows
 from candlewick.operators.monitoring import with_time
+from candlewick.plans import monitor_job, training_job
+from candlewick.plans.features_job import MarketInputs, complete_features, features_for
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.outcomes_job import backfill_outcomes
-from candlewick.plans import monitor_job, training_job
 from candlewick.plans.store_job import write_snapshot
 from candlewick.session import new_folder
-from candlewick.sources import prices as price_src
-from candlewick.operators.context import candle_dates, daily_sentiment as fill_sentiment
-from candlewick.operators.context import market_context
-from candlewick.operators.features import complete, price_features
-from candlewick.operators.labels import label_volatility as label_rows
-from candlewick.plans.features_job import MarketInputs, complete_features, features_for
 from candlewick.sources import market as market_src
+from candlewick.sources import prices as price_src
 from candlewick.sources import tables
 
 
@@ -205,7 +206,7 @@ def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest_event(rows: DataFrame):
-    return rows.select(F.max("event_timestamp")).scalar()
+    return scalar_timestamp(rows, F.max("event_timestamp"))
 
 
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.time import iso_to_timestamp, utc_stamp
+from candlewick.functions.time import iso_to_timestamp, scalar_timestamp, utc_stamp
 from candlewick.functions.versions import parse_model_version
 
 ACCURACY_WINDOW_MINUTES = 120
@@ -67,7 +67,7 @@ def rolling_accuracy(log: DataFrame, as_of: Column | None = None, window_minutes
     Null under 10 resolved rows. ``as_of`` defaults to the newest request time.
     """
     timed = with_time(log)
-    as_of = as_of if as_of is not None else timed.select(F.max("t")).scalar()
+    as_of = as_of if as_of is not None else scalar_timestamp(timed, F.max("t"))
     counted = timed.where(
         (F.col("t") >= as_of - minutes(window_minutes)) & F.col("actual_label").isNotNull()
     )
@@ -87,7 +87,7 @@ def rolling_accuracy(log: DataFrame, as_of: Column | None = None, window_minutes
 def recent_latency(log: DataFrame, as_of: Column | None = None, window_minutes: int = LATENCY_WINDOW_MINUTES) -> DataFrame:
     """Mean serving latency over ``[as_of - window, as_of]``; null with no rows."""
     timed = with_time(log)
-    as_of = as_of if as_of is not None else timed.select(F.max("t")).scalar()
+    as_of = as_of if as_of is not None else scalar_timestamp(timed, F.max("t"))
     rows = timed.where((F.col("t") >= as_of - minutes(window_minutes)) & (F.col("t") <= as_of))
     return rows.agg(F.count("*").alias("n_rows"), F.avg("latency_ms").alias("mean_latency_ms")).select(
         as_of.alias("as_of"), "n_rows", "mean_latency_ms"
@@ -139,10 +139,16 @@ def metric_rollup(points: DataFrame) -> DataFrame:
 
     Identical repeated points count once; points are placed by ``ts``.
     """
-    known = distinct_points(points.where(F.col("metric_name").isin(*METRIC_STATS)))
-    agg = known.groupBy(
-        "metric_name", metric_symbol().alias("symbol"), bucket_start(F.col("ts")).alias("bucket_start")
-    ).agg(*stat_of(F.col("value")))
+    keyed = (
+        points.where(F.col("metric_name").isin(*METRIC_STATS))
+        .withColumn("symbol", metric_symbol())
+        .withColumn("bucket_start", bucket_start(F.col("ts")))
+    )
+    # One shuffle by bucket key serves both the removal of repeated points and the
+    # rollup; buckets are 5 minutes wide, so no key is hot.
+    clustered = keyed.repartition("metric_name", "symbol", "bucket_start")
+    known = distinct_points(clustered)
+    agg = known.groupBy("metric_name", "symbol", "bucket_start").agg(*stat_of(F.col("value")))
     return agg.select(
         "metric_name", "symbol", "bucket_start", finish_stat(F.col("metric_name")).alias("stat"), "n_points"
     )

@@ -15,7 +15,6 @@ from __future__ import annotations
 import struct
 
 import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
@@ -200,5 +199,3 @@ def score_with_onnx(rows: DataFrame, path: str) -> DataFrame:
         "prediction", F.when(F.col("_s.label") == 1, CLASS_NAMES[1]).otherwise(CLASS_NAMES[0])
     ).drop("_s")
 
-
-__all__ = ["export_onnx", "onnx_bytes", "score_with_onnx", "pd"]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,5 +60,3 @@ def accuracy_view(spark: SparkSession, out_dir: str) -> DataFrame:
         "window_start", "window_end", "n_rows", "n_unknown", "accuracy"
     )
 
-
-__all__ = ["start", "accuracy_view", "batch_accuracy", "os"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.functions.time import scalar_timestamp
 from candlewick.operators.monitoring import minutes
 from candlewick.operators.outcomes import HORIZON_MINUTES, realized_outcomes
 from candlewick.streaming.common import has_batches, read_batches, write_batch
@@ -26,7 +27,7 @@ def start(log: DataFrame, daily_prices: DataFrame, out_dir: str, checkpoint: str
         spark = batch.sparkSession
         write_batch(batch.select("prediction_id", "symbol", "ts"), pending_dir, batch_id)
         seen = read_batches(spark, pending_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        horizon = seen.select(F.max(F.col("ts").try_cast("timestamp"))).scalar()
+        horizon = scalar_timestamp(seen, F.max(F.col("ts").try_cast("timestamp")))
         due = seen.where(F.col("ts").try_cast("timestamp") + minutes(HORIZON_MINUTES) <= horizon)
         if has_batches(outcome_dir):
             done = read_batches(spark, outcome_dir, OUTCOME_SCHEMA + ", batch_id int").where(F.col("batch_id") < batch_id)

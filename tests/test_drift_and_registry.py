@@ -5,7 +5,6 @@ import itertools
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from candlewick.functions.ks import _asymptotic_pvalue, equal_size_pvalue, ks_pvalue
 from candlewick.functions.versions import parse_model_version

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.session import materialize
+
 # Rows per bucket in the first numbering pass: one UTC day of the bar's time.
 DAY_MS = 86_400_000
 
@@ -85,6 +87,7 @@ def running_sums(
     order: str,
     cols: list[str],
     n_buckets: int = 64,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Running sums of ``cols`` per group in ``order``, without a window over a group.
 
@@ -92,8 +95,11 @@ def running_sums(
     into ``n_buckets`` value ranges (equal values share a bucket); the bucket totals
     get a running sum over the few buckets, and a window inside each bucket adds its
     own running sum. Adds ``cum_<col>`` (sum over rows with ``order`` up to this one)
-    and ``total_<col>`` (the group's total).
+    and ``total_<col>`` (the group's total). The input feeds three passes, so with
+    ``checkpoint`` it is computed once and read back from the work folder.
     """
+    if checkpoint:
+        df = materialize(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
     tagged = df.join(bounds, keys).withColumn(

@@ -113,3 +113,35 @@ def test_backfill_rerun_adds_nothing(spark, sf001):
     merged = first.merged
     assert merged.count() == log.count()
     assert merged.where(F.col("actual_label").isNotNull()).count() >= log.where(F.col("actual_label").isNotNull()).count()
+
+
+def test_strict_candle_check_fails_on_null(spark):
+    from pyspark.errors import PySparkException
+
+    from candlewick.operators.candles import quarantine_bad_candles, validate_candles
+
+    # three made-up rows one minute apart; the close of the second is missing
+    rows = [
+        ("s1", dt.datetime(2026, 1, 1), "exchange", "A-USD", "15m", 0, 1.0, 1.0, 1.0, 1.0, 1.0, 0),
+        ("s1", dt.datetime(2026, 1, 1), "exchange", "A-USD", "15m", 60_000, 1.0, 1.0, 1.0, None, 1.0, 1),
+        ("s1", dt.datetime(2026, 1, 1), "exchange", "A-USD", "15m", 120_000, 1.0, 1.0, 1.0, 1.0, float("nan"), 2),
+    ]
+    df = spark.createDataFrame(rows, tables_schema())
+    reasons = [r.reason for r in quarantine_bad_candles(df).orderBy("seq").collect()]
+    assert reasons == ["Null value in close", "Null value in volume"]
+    with pytest.raises(PySparkException, match="Null value"):
+        validate_candles(df).select("symbol").collect()
+
+
+def tables_schema():
+    from candlewick.schema import CANDLE_SNAPSHOT_SCHEMA
+
+    return CANDLE_SNAPSHOT_SCHEMA
+
+
+def test_training_fails_on_empty_store(spark):
+    from candlewick.plans.training_job import prepare
+    from candlewick.schema import FEATURE_ROW_SCHEMA
+
+    with pytest.raises(ValueError, match="no labelled rows"):
+        prepare(spark.createDataFrame([], FEATURE_ROW_SCHEMA))

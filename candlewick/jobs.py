@@ -18,7 +18,7 @@ from candlewick.operators.context import market_context
 from candlewick.operators.features import price_features
 from candlewick.operators.labels import label_volatility as label_rows
 from candlewick.operators.monitoring import with_time
-from candlewick.plans import monitor_job, training_job
+from candlewick.plans import monitor_job, serving_job, training_job
 from candlewick.plans.features_job import MarketInputs, complete_features, features_for
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.outcomes_job import backfill_outcomes
@@ -489,19 +489,16 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each requested symbol's current features, score them and append to the log."""
     rows = tables.feature_rows(spark, data_dir)
-    log = tables.prediction_log(spark, data_dir)
-    as_of = _newest_event(rows)
-    looked = store.lookup_features(rows, log, as_of).withColumn("missing_feature", scoring.first_missing_feature())
-    work = new_folder(spark, "serving")
-    looked.where(F.col("missing_feature").isNotNull()).select("symbol", "missing_feature").write.parquet(
-        f"{work}/rejected_requests"
+    result = _retrained(spark, data_dir)
+    served = serving_job.serve_batch(
+        rows,
+        tables.prediction_log(spark, data_dir),
+        result.models,
+        result.model_versions,
+        _newest_event(rows),
+        new_folder(spark, "serving"),
     )
-    accepted = looked.where(F.col("missing_feature").isNull())
-    scored = _score_compacted(spark, data_dir, accepted)
-    new_rows = scoring.prediction_rows(scored, as_of)
-    appended = new_rows.join(log.select("prediction_id"), "prediction_id", "left_anti")
-    appended.write.mode("append").parquet(f"{work}/prediction_log")
-    return spark.read.parquet(f"{work}/prediction_log")
+    return served.predictions
 
 
 def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

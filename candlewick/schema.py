@@ -106,3 +106,81 @@ METRIC_POINT_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
     ]
 )
+
+INDEX_RESPONSE_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("request", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+COIN_RESPONSE_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("request", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+TRAINING_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_name", T.StringType()),
+        T.StructField("model_scope", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("n_train", T.IntegerType()),
+        T.StructField("n_test", T.IntegerType()),
+        T.StructField(
+            "metrics",
+            T.StructType(
+                [
+                    T.StructField("accuracy", T.DoubleType()),
+                    T.StructField("f1", T.DoubleType()),
+                    T.StructField("roc_auc", T.DoubleType()),
+                ]
+            ),
+        ),
+        T.StructField(
+            "best_params",
+            T.StructType(
+                [
+                    T.StructField("max_depth", T.IntegerType()),
+                    T.StructField("learning_rate", T.DoubleType()),
+                    T.StructField("n_estimators", T.IntegerType()),
+                    T.StructField("subsample", T.DoubleType()),
+                ]
+            ),
+        ),
+        T.StructField(
+            "feature_importance",
+            T.ArrayType(
+                T.StructType(
+                    [T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())]
+                )
+            ),
+        ),
+        T.StructField("duration_s", T.DoubleType()),
+    ]
+)
+
+# Declared schema of each stored table, by table name.
+TABLE_SCHEMAS = {
+    "candle_snapshots": CANDLE_SNAPSHOT_SCHEMA,
+    "price_responses": PRICE_RESPONSE_SCHEMA,
+    "index_responses": INDEX_RESPONSE_SCHEMA,
+    "coin_responses": COIN_RESPONSE_SCHEMA,
+    "feature_rows": FEATURE_ROW_SCHEMA,
+    "prediction_log": PREDICTION_LOG_SCHEMA,
+    "training_runs": TRAINING_RUN_SCHEMA,
+    "metric_points": METRIC_POINT_SCHEMA,
+}

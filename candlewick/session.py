@@ -32,9 +32,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table, stored as ``<data_dir>/<name>.parquet``."""
+    """Read one table, stored as ``<data_dir>/<name>.parquet``, under its declared schema.
+
+    Text bodies stay text and every column has the type the operators expect, whatever
+    the writer inferred; tables without a declared schema are read as stored.
+    """
+    from candlewick.schema import TABLE_SCHEMAS
+
     use_utc(spark)
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def work_root(spark: SparkSession) -> str:

@@ -52,7 +52,9 @@ def work_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``. Only a local-mode session with no setting gets a
     fresh folder of its own, because there the machine's disk is the whole cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -62,7 +64,6 @@ def work_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
             )
         root = tempfile.mkdtemp(prefix="candlewick-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 

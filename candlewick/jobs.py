@@ -248,7 +248,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows split per symbol in time order: first 80% train, the rest test."""
     return splits.time_split(store.training_set(tables.feature_rows(spark, data_dir))).select(
-        "symbol", "event_timestamp", "split", "label"
+        "symbol", "event_timestamp", "position", "split"
     )
 
 
@@ -459,7 +459,7 @@ def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         holdout = data.test.where(F.col("symbol") == symbol)
         bad = training_job.validate_scores(path, holdout)
         rows.append((symbol, holdout.count() + 1, bad, bad == 0))
-    return spark.createDataFrame(rows, "symbol string, n_checked long, n_violations long, passed boolean")
+    return spark.createDataFrame(rows, "symbol string, n_scored long, n_bad long, passed boolean")
 
 
 def _score_compacted(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:

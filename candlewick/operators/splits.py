@@ -26,7 +26,8 @@ def time_split(
     bucket: F.Column | None = None,
     share: float = TRAIN_SHARE,
 ) -> DataFrame:
-    """Add ``split``: the first ``floor(share * n)`` rows of each series are 'train'.
+    """Add ``position`` (zero-based, in ``order``) and ``split``: the first
+    ``floor(share * n)`` rows of each series are 'train', the others 'test'.
 
     Series where either side would be empty are left out (see :func:`split_rejects`).
     """
@@ -37,6 +38,7 @@ def time_split(
     return (
         numbered.where((n_train > 0) & (n_train < F.col("_n")))
         .withColumn("split", F.when(F.col("_pos") < n_train, "train").otherwise("test"))
+        .withColumn("position", F.col("_pos").cast("int"))
         .drop("_pos", "_n")
     )
 

@@ -31,3 +31,14 @@ def test_retry_appends_nothing(spark, sf001):
     second = serve_batch(rows, log, models, versions, as_of, out)
     assert spark.read.parquet(second.log_path).count() == n_first
     assert sorted(second.predictions.toPandas().prediction_id) == sorted(served.prediction_id)
+
+
+def test_saved_model_passes_score_check(spark, sf001):
+    data = training_job.prepare(tables.feature_rows(spark, sf001))
+    symbol = data.symbols[0]
+    rows = training.with_weight(data.train.where(F.col("symbol") == symbol), 1.0)
+    model = training.fit_classifier(rows, training.Settings(0.1, 3, 5), n_rows=5000)
+    path = tempfile.mkdtemp(prefix="model-") + "/model"
+    model.save(path)
+    holdout = data.test.where(F.col("symbol") == symbol)
+    assert training_job.validate_scores(path, holdout) == 0

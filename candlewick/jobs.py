@@ -7,7 +7,7 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.time import scalar_timestamp
@@ -117,20 +117,29 @@ def label_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatile_share_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: labelled candles, how many precede a swing above 2%, and their volatility."""
+    """Per series and label: labelled candles, their share of the series, their mean volatility.
+
+    The share of label 1 is the fraction of candles that precede a swing above 2%.
+    The aggregate is partial per task before its shuffle, and the per-series total is
+    a window over the already-aggregated rows (at most two per series).
+    """
     feats = complete_features(_market_inputs(spark, data_dir))
     labelled = label_rows(feats).join(
         feats.select("symbol", "bar_interval", "open_time", "volatility_30m"),
         ["symbol", "bar_interval", "open_time"],
     )
-    return labelled.groupBy("symbol", "bar_interval").agg(
-        F.count("*").alias("n_labelled"),
-        F.count_if(F.col("label") == 1).alias("n_volatile"),
-        (F.count_if(F.col("label") == 1) / F.count("*")).alias("volatile_share"),
+    per_label = labelled.groupBy("symbol", "bar_interval", "label").agg(
+        F.count("*").alias("n_rows"),
         F.avg("volatility_30m").alias("mean_volatility_30m"),
-        F.avg(F.when(F.col("label") == 1, F.col("volatility_30m"))).alias(
-            "mean_volatility_30m_volatile"
-        ),
+    )
+    series = Window.partitionBy("symbol", "bar_interval")
+    return per_label.select(
+        "symbol",
+        "bar_interval",
+        F.col("label").cast("int").alias("label"),
+        "n_rows",
+        (F.col("n_rows") / F.sum("n_rows").over(series)).alias("share"),
+        "mean_volatility_30m",
     )
 
 
@@ -242,7 +251,7 @@ def model_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest write per key with its label, incomplete rows dropped."""
-    return store.training_set(tables.feature_rows(spark, data_dir))
+    return store.training_set(tables.feature_rows(spark, data_dir)).drop("created_timestamp")
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +321,8 @@ def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = registry.drift_baseline(champions, store.training_set(tables.feature_rows(spark, data_dir)))
     path = new_folder(spark, "drift-baseline")
     baseline.write.partitionBy("champion_run_id").parquet(path)
-    return spark.read.parquet(path).select(*baseline.columns)
+    # Read under the written schema: a run with no champion rows leaves no files.
+    return spark.read.schema(baseline.schema).parquet(path).select(*baseline.columns)
 
 
 # ---------------------------------------------------------------- live evaluation and monitoring

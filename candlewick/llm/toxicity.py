@@ -10,16 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.shingles import shingle_sets
 from candlewick.llm.tables import save
 from candlewick.llm.texts import lists, text_runs
 
 #: Labelled rows that the examples are drawn from at most, the same ones each time.
 MAX_EXAMPLES = 10_000
-#: Word beginnings that the examples are compared by at most, and how clearly the labels must
-#: differ on one (chi-squared with one degree of freedom).
-MAX_TERMS, LEAST_CHI = 2000, 25.0
-#: Letters of a word that count, in bytes: inflected forms share their beginning.
-STEM_BYTES = 5
+#: Word beginnings that the examples are compared by at most. On each, the labels must differ
+#: clearly (chi-squared with one degree of freedom), and most examples with it are toxic.
+MAX_TERMS, LEAST_CHI, LEAST_RATE = 2000, 40.0, 0.8
+#: Lengths of word beginnings in bytes: inflected forms share the shorter ones.
+STEM_BYTES = (4, 5, 6, 7, 8)
 NEIGHBOURS = 10
 #: Examples in a block of the index.
 BLOCK = 64
@@ -32,11 +33,14 @@ _LETTERS[ord("A") : ord("Z") + 1] = _LETTERS[ord("a") : ord("z") + 1]
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
 
 
-def stems(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, stem and count of each distinct stem of each text.
+def stems(
+    data: np.ndarray, offsets: np.ndarray, terms: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, stem and count of each distinct stem of each text, or of those in ``terms``.
 
-    A word is a run of letters; all characters outside ASCII count as letters. Its stem is
-    its first bytes, lower-cased, as one number.
+    A word is a run of letters; all characters outside ASCII count as letters. Its stems are
+    its beginnings of each length in ``STEM_BYTES``, lower-cased, as numbers; a word
+    shorter than the least length is its own stem.
     """
     if not len(data):
         return (np.empty(0, dtype=np.int64),) * 3
@@ -50,15 +54,32 @@ def stems(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts = np.flatnonzero(begins & (codes > 0))
     owner = np.searchsorted(offsets, starts, side="right") - 1
     limit = offsets[owner + 1]
-    stem, inside = codes[starts], np.ones(len(starts), dtype=bool)
-    for i in range(1, STEM_BYTES):
-        at = np.minimum(starts + i, len(data) - 1)
-        inside &= (starts + i < limit) & (codes[at] > 0)
-        stem = np.where(inside, stem << np.uint64(8) | codes[at], stem)
+    stem, found = codes[starts], []
+    for length in range(2, STEM_BYTES[-1] + 1):
+        at = np.minimum(starts + length - 1, len(data) - 1)
+        inside = (starts + length - 1 < limit) & (codes[at] > 0)
+        if length > STEM_BYTES[0]:  # only longer words have this stem
+            starts, owner, limit, stem, at = (x[inside] for x in (starts, owner, limit, stem, at))
+            stem = stem << np.uint64(8) | codes[at]
+        else:
+            stem = np.where(inside, stem << np.uint64(8) | codes[at], stem)
+            # A word that has ended stays ended, as its next byte is no letter.
+            limit = np.where(inside, limit, 0)
+        if length in STEM_BYTES:
+            told = np.ones(len(stem), dtype=bool) if terms is None else _among(stem.view(np.int64), terms)
+            found.append((owner[told], stem.view(np.int64)[told]))
+        if length == STEM_BYTES[0]:
+            whole = limit > 0
+            starts, owner, limit, stem = (x[whole] for x in (starts, owner, limit, stem))
+    owner, stem = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.lexsort((stem, owner))
     owner, stem = owner[order], stem[order]
     new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (stem[1:] != stem[:-1])][: len(stem)])
-    return owner[new], stem[new].astype(np.int64), np.diff(np.r_[new, len(stem)])
+    return owner[new], stem[new], np.diff(np.r_[new, len(stem)])
+
+
+def _among(values: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return terms[np.minimum(np.searchsorted(terms, values), len(terms) - 1)] == values
 
 
 @dataclass
@@ -132,7 +153,12 @@ def score_toxicity(
         .orderBy(F.xxhash64("id"), "label")
         .limit(MAX_EXAMPLES)
     )
-    examples = save(rows.join(F.broadcast(chosen), "id").mapInArrow(_stemmed("label"), _fields(id_type, "label int")), "examples")
+    labelled = rows.join(F.broadcast(chosen), "id").mapInArrow(
+        _stemmed("label", copies=True), _fields(id_type, "label int", "least bigint")
+    )
+    # Copies with small changes mostly share the least of their shingles; one of them teaches.
+    single = labelled.groupBy("least").agg(F.min_by(F.struct(*labelled.columns), F.struct("id", "label")).alias("x"))
+    examples = save(single.select("x.*"), "examples")
     terms = _telling_terms(examples)
     if len(terms) == 0:
         rate = examples.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
@@ -164,22 +190,20 @@ def _fields(id_type: str, *more: str) -> str:
     return ", ".join([f"id {id_type}", *more, "stems array<bigint>", "counts array<bigint>"])
 
 
-def _stemmed(*others: str, terms: np.ndarray | None = None):
-    """Each text's stems with their counts, or only those among ``terms``."""
+def _stemmed(*others: str, terms: np.ndarray | None = None, copies: bool = False):
+    """Each text's stems with their counts; with ``copies``, also the least of its shingles."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_runs(batch):
-                owner, stem, counts = stems(data, offsets)
-                if terms is not None:
-                    place = np.minimum(np.searchsorted(terms, stem), len(terms) - 1)
-                    told = terms[place] == stem
-                    owner, stem, counts = owner[told], stem[told], counts[told]
+                owner, stem, counts = stems(data, offsets, terms)
                 sizes = np.bincount(owner, minlength=len(offsets) - 1)
-                columns = [part.column(x) for x in ("id", *others)]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, lists(stem, sizes), lists(counts, sizes)], names=["id", *others, "stems", "counts"]
-                )
+                columns = {x: part.column(x) for x in ("id", *others)}
+                if copies:
+                    sets = shingle_sets(data, offsets, 5)
+                    columns["least"] = pa.array([int(x[0] >> np.uint64(1)) if len(x) else -1 for x in sets])
+                columns |= {"stems": lists(stem, sizes), "counts": lists(counts, sizes)}
+                yield pa.RecordBatch.from_pydict(columns)
 
     return found
 
@@ -194,7 +218,8 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
     )
     gap = F.col("t") * size - F.col("n") * toxic
     chi = gap * gap * size / (F.col("n") * (size - F.col("n")) * (float(toxic) * (size - toxic)))
-    best = have.where(F.col("n") < size).select("stem", chi.alias("chi")).where(F.col("chi") >= LEAST_CHI)
+    most = have.where((F.col("n") < size) & (F.col("t") >= LEAST_RATE * F.col("n")))
+    best = most.select("stem", chi.alias("chi")).where(F.col("chi") >= LEAST_CHI)
     chosen = best.orderBy(F.desc("chi"), "stem").limit(MAX_TERMS).collect()
     return np.sort(np.array([x["stem"] for x in chosen], dtype=np.int64))
 
@@ -203,10 +228,10 @@ def _weighted(
     own: np.ndarray, counts: np.ndarray, terms: np.ndarray, rarity: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Places among the terms, and weights of unit length."""
-    place = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
-    told = terms[place] == own
-    value = (1 + np.log(counts[told])) * rarity[place[told]]
-    return place[told], value / (np.linalg.norm(value) or 1)
+    told = _among(own, terms)
+    place = np.searchsorted(terms, own[told])
+    value = (1 + np.log(counts[told])) * rarity[place]
+    return place, value / (np.linalg.norm(value) or 1)
 
 
 def _voted(sent):

@@ -143,7 +143,7 @@ def _loose_links(signs: DataFrame, id_type: str, percent: int) -> DataFrame:
             yield _links(batch.column("id"), top)
 
     sketches = signs.select("id", "n_shingles", "sketch")
-    return in_blocks(members, "band", sketches, "id").mapInArrow(close, f"a {id_type}, b {id_type}")
+    return in_blocks(members, "band", sketches, "id", 500).mapInArrow(close, f"a {id_type}, b {id_type}")
 
 
 def _confirmed(members: DataFrame, id_type: str, words: int, percent: int) -> DataFrame:

@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 
 from candlewick.llm.texts import lists, text_runs
 
-#: Distinct words whose ids a worker remembers at a time.
-REMEMBERED = 300_000
+#: Distinct words whose ids a worker remembers; as many again stay until these are full.
+REMEMBERED = 500_000
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -29,19 +29,32 @@ def tokenizer_path(folder: str | None = None) -> str:
 class Words(dict):
     """Ids of words as little-endian unsigned 32-bit integers, encoded when first asked for.
 
-    No token spans white space, so texts can be encoded word by word.
+    No token spans white space, so texts can be encoded word by word. The tokenizer
+    lower-cases text and parts letters from full stops and commas, so "Word", "word" and
+    "word," are encoded as one.
     """
 
     def __init__(self, encode: Callable[[str], list[int]]):
         self.encode = encode
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = np.array(self.encode(word.decode()), dtype="<u4").tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            small = word.lower() if word.isalpha() else word
+            if small != word:
+                ids = self[small]
+            elif word[-1:] in (b".", b",") and word[:-1].decode()[-1:].lower().isalpha():
+                ids = self[word[:-1]] + self[word[-1:]]
+            else:
+                ids = np.array(self.encode(word.decode()), dtype="<u4").tobytes()
+        self[word] = ids
         return ids
 
     def text(self, text: bytes) -> bytes:
         """The ids of a whole text."""
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
@@ -63,6 +76,7 @@ class PrefixEncoder:
         self.suffix = model["end_of_word_suffix"] or ""
         self.vocabulary = model["vocab"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        self.halves = {"".join(pair): pair for pair in self.ranks}
         self.special = {x["content"]: x["id"] for x in content["added_tokens"]}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(names)})") if names else None
@@ -78,6 +92,8 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text without white space at its ends."""
+        if text.isascii() and text.isalpha():  # one piece, whose letters stand for themselves
+            return [self.vocabulary[x] for x in self._piece(text.lower())]
         parts = self.special_pattern.split(text) if self.special_pattern else [text]
         ids = []
         for part in parts:
@@ -89,17 +105,17 @@ class PrefixEncoder:
         return ids
 
     def _piece(self, piece: str) -> list[str]:
-        size = len(piece)
+        size, fits = len(piece), self.fits
         last: list[str | None] = [None] * (size + 1)
         starts = [0] * (size + 1)
         for end, (length, token) in self.automaton.iter(piece + "\0"):
-            # The zero is behind the last character: a token with it covers the whole rest.
-            end, start = min(end + 1, size), end + 1 - length
-            closing = start + length > size
-            if closing != (end == size) or last[end] is not None:
-                continue
-            if start == 0 or last[start] is not None:
-                if self.fits(last[start] if start else None, token):
+            # The zero stands behind the last character, so tokens that end the word end there,
+            # and no others may end at the last character.
+            start = end + 1 - length
+            end = end if end == size else end + 1
+            if last[end] is None and (end < size or start + length > size):
+                before = last[start]
+                if (before is not None or not start) and fits(before, token):
                     last[end], starts[end] = token, start
         tokens, end = [], size
         while end:
@@ -107,20 +123,56 @@ class PrefixEncoder:
             end = starts[end]
         return tokens[::-1]
 
-    def _symbols(self, token: str) -> list[str]:
-        plain = token.removesuffix(self.suffix) if self.suffix else token
-        return [*plain[:-1], plain[-1] + token[len(plain) :]] if plain else [token]
+    def _spine(self, token: str, side: int) -> list[tuple[str, int]]:
+        """The token, its half on this side, that one's half, and so on down to a character.
+
+        With each part stands the rank of the merge that takes it into the one before it.
+        """
+        parts, merged = [], len(self.ranks)
+        while True:
+            parts.append((token, merged))
+            if token not in self.halves:
+                return parts
+            merged = self.ranks[self.halves[token]]
+            token = self.halves[token][side]
 
     def _fits(self, before: str | None, token: str) -> bool:
-        """Whether merging the characters of the two tokens gives just these two."""
-        wanted = [token] if before is None else [before, token]
-        parts = [symbol for x in wanted for symbol in self._symbols(x)]
+        """Whether merging the characters of the two tokens gives just these two.
+
+        Only a merge across their border could prevent it. Going back through the merges of
+        both, the latest first, shows every two parts that ever meet there; they would
+        merge if their pair ranked before what they were merged into instead.
+        """
+        if before is None:
+            return self._stands(token)
+        if not self.fits(None, token):
+            return False
+        left, right = self._spine(before, 1), self._spine(token, 0)
+        i = j = 0
+        while True:
+            (one, one_merged), (two, two_merged) = left[i], right[j]
+            rank = self.ranks.get((one, two), len(self.ranks))
+            if rank < one_merged and (rank < two_merged or rank == two_merged < len(self.ranks)):
+                return False
+            made = left[i + 1][1] if i + 1 < len(left) else -1
+            if j + 1 < len(right) and right[j + 1][1] >= made:
+                j += 1
+            elif made >= 0:
+                i += 1
+            else:
+                return True
+
+    def _stands(self, token: str) -> bool:
+        """Whether the token's own characters are merged into it."""
+        plain = token.removesuffix(self.suffix) if self.suffix else token
+        parts = [*plain[:-1], plain[-1] + token[len(plain) :]] if plain else [token]
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(parts, parts[1:])))
+            pairs = zip(parts, parts[1:], strict=False)
+            rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(pairs))
             if rank == len(self.ranks):
-                break
+                return False
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts == wanted
+        return True
 
 
 @lru_cache(maxsize=2)

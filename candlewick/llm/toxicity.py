@@ -171,15 +171,15 @@ def score_toxicity(
     with_term[np.searchsorted(terms, counted["stem"])] += counted["count"]
     rarity = np.log((1 + shared.count()) / with_term) + 1
 
-    known = examples.orderBy("id").toPandas()
-    weights = np.zeros((len(known), len(terms)))
+    known = shared.join(examples.select("id", "label"), "id").orderBy("id").toPandas()
+    weights = np.zeros((len(known), len(terms)), dtype=np.float32)
     for row, (own, counts) in enumerate(zip(known["stems"], known["counts"], strict=True)):
         place, value = _weighted(np.array(own, dtype=np.int64), np.array(counts), terms, rarity)
         weights[row, place] = value
     told = weights.any(axis=1)
     verdicts = known["label"].to_numpy()
     base = (verdicts[~told].sum() + 0.5 * verdicts.mean()) / ((~told).sum() + 0.5)
-    index = Examples.build(known["id"][told].tolist(), verdicts[told], weights[told].astype(np.float32))
+    index = Examples.build(known["id"][told].tolist(), verdicts[told], weights[told])
     sent = docs.sparkSession.sparkContext.broadcast((index, terms, rarity, float(base)))
     return shared.mapInArrow(
         _voted(sent), f"id {id_type}, score double, evidence array<struct<id:{id_type},cosine:double,label:int>>"

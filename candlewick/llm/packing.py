@@ -49,9 +49,9 @@ def word_statistics(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, in
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], names=["slot", "n"])
 
     counts = docs.select(text).mapInArrow(counted, "slot bigint, n bigint")
-    summed = counts.groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    summed = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros((1 << SLOT_BITS) + 3, dtype=np.int64)
-    total[summed["slot"].to_numpy(dtype=np.int64)] = summed["n"].to_numpy(dtype=np.int64)
+    total[summed["slot"].to_numpy()] = summed["n"].to_numpy()
     return total[:-3], *map(int, total[-3:])
 
 

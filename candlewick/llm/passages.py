@@ -13,7 +13,7 @@ from candlewick.llm.tables import save
 from candlewick.llm.texts import BLANK, BYTE_VALUES, segment_hashes, text_runs
 
 #: One in so many words begins a chunk.
-CHUNK_WORDS = 6
+CHUNK_WORDS = 3
 #: Bytes after which a stretch without a cut is cut all the same.
 LONGEST = 512
 #: Chunks shorter than this follow their neighbours instead of being looked up.
@@ -54,7 +54,7 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove passages that stand in a document with a smaller key, or earlier in the same one.
 
-    Texts are cut into chunks of about six words by their content, so equal passages have
+    Texts are cut into chunks of about three words by their content, so equal passages have
     equal chunks wherever they stand. A chunk is a repeat if its digest occurs in a
     document with a smaller key or earlier in its own; runs of repeats of at least
     ``PASSAGE_BYTES`` go. Up to a chunk at each end of a passage can stay.

@@ -166,20 +166,21 @@ def score_toxicity(
         return rows.select(F.col("id").alias(key), F.lit(rate).alias("score"), none.alias("evidence"))
 
     shared = save(rows.mapInArrow(_stemmed(terms=terms), _fields(id_type)), "document-terms")
-    counted = shared.select(F.explode("stems").alias("stem")).groupBy("stem").count().toPandas()
+    counted = shared.select(F.explode("stems").alias("stem")).groupBy("stem").count().toArrow()
     with_term = np.ones(len(terms))
-    with_term[np.searchsorted(terms, counted["stem"])] += counted["count"]
+    with_term[np.searchsorted(terms, counted["stem"].to_numpy())] += counted["count"].to_numpy()
     rarity = np.log((1 + shared.count()) / with_term) + 1
 
-    known = shared.join(examples.select("id", "label"), "id").orderBy("id").toPandas()
+    known = shared.join(examples.select("id", "label"), "id").orderBy("id").toArrow()
     weights = np.zeros((len(known), len(terms)), dtype=np.float32)
-    for row, (own, counts) in enumerate(zip(known["stems"], known["counts"], strict=True)):
+    pairs = zip(known["stems"].to_pylist(), known["counts"].to_pylist(), strict=True)
+    for row, (own, counts) in enumerate(pairs):
         place, value = _weighted(np.array(own, dtype=np.int64), np.array(counts), terms, rarity)
         weights[row, place] = value
     told = weights.any(axis=1)
-    verdicts = known["label"].to_numpy()
+    verdicts, names = known["label"].to_numpy(), np.array(known["id"].to_pylist(), dtype=object)
     base = (verdicts[~told].sum() + 0.5 * verdicts.mean()) / ((~told).sum() + 0.5)
-    index = Examples.build(known["id"][told].tolist(), verdicts[told], weights[told])
+    index = Examples.build(names[told].tolist(), verdicts[told], weights[told])
     sent = docs.sparkSession.sparkContext.broadcast((index, terms, rarity, float(base)))
     return shared.mapInArrow(
         _voted(sent), f"id {id_type}, score double, evidence array<struct<id:{id_type},cosine:double,label:int>>"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -132,20 +132,19 @@ def _linker(cosine: float):
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "block"):
-            vectors = batch.column("vector").to_pylist()
-            cells = batch.column("cells").to_pylist()
+            vectors, cells = _rows(batch.column("vector")), _rows(batch.column("cells"))
             weight = batch.column("weight").to_numpy()
             cell, part = batch.column("cell").to_numpy(), batch.column("part").to_numpy()
             diagonal = batch.column("diagonal").to_numpy(zero_copy_only=False)
             top, total = np.arange(len(weight)), np.zeros(len(weight), dtype=np.int64)
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                pairs = _pairs(np.array(vectors[low:high], dtype=np.float64), cosine, window, least)
+                pairs = _pairs(vectors(low, high).astype(np.float64), cosine, window, least)
                 if not diagonal[low]:
                     pairs &= part[low:high, None] != part[None, low:high]
                 if not pairs.any():
                     continue
                 # Only the first table in which two vectors share a cell counts their link.
-                own = np.array(cells[low:high])
+                own = cells(low, high)
                 one, two = np.nonzero(pairs)
                 meeting = np.argmax(own[one] == own[two], axis=1)
                 first = own[one, meeting] == cell[low]
@@ -162,6 +161,12 @@ def _linker(cosine: float):
     return linked
 
 
+def _rows(column: pa.ListArray) -> Callable[[int, int], np.ndarray]:
+    """Rows of lists of the same length as a matrix."""
+    values, ends = column.flatten().to_numpy(), np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
+    return lambda low, high: values[ends[low] : ends[high]].reshape(high - low, -1)
+
+
 def _pairs(vectors: np.ndarray, cosine: float, window: float, least: int) -> np.ndarray:
     """Which pairs pass the collision count and have at least this cosine."""
     unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)

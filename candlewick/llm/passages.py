@@ -151,10 +151,15 @@ def _without(text: str):
 
 
 def _passages(repeat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Byte ranges of long enough runs of repeats; short chunks go with those on both sides."""
-    small = np.flatnonzero(~repeat & (ends - starts < SHORTEST))
-    inner = small[(small > 0) & (small < len(repeat) - 1)]
-    repeat[inner[repeat[inner - 1] & repeat[inner + 1]]] = True
+    """Byte ranges of long enough runs of repeats; short chunks between two repeats go with them."""
+    long = np.flatnonzero(ends - starts >= SHORTEST)
+    told = repeat[long]
+    joined = told[:-1] & told[1:]
+    change = np.zeros(len(repeat) + 1, dtype=np.int64)
+    np.add.at(change, long[:-1][joined], 1)
+    np.add.at(change, long[1:][joined], -1)
+    repeat = np.cumsum(change[:-1]) > 0
+    repeat[long[told]] = True
     edges = np.flatnonzero(np.diff(np.r_[False, repeat, False]))
     runs = zip(starts[edges[::2]].tolist(), ends[edges[1::2] - 1].tolist(), strict=True)
     return [(low, high) for low, high in runs if high - low >= PASSAGE_BYTES]

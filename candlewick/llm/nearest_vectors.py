@@ -56,7 +56,10 @@ def nearest_vectors(
 
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
     query_part = F.pmod(F.xxhash64("id"), F.lit(query_parts)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     stored = rows.select("id", "vector", F.lit(False).alias("asks"), part.alias("x"), each(query_parts).alias("y"))
     asking = rows.where("asks").select("id", "vector", "asks", each(parts).alias("x"), query_part.alias("y"))
     blocks = (

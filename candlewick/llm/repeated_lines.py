@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import save
@@ -29,7 +29,10 @@ def remove_repeated_lines(
     that begin with two underscores are reserved.
     """
     lines = F.split(F.col(text), "\n", -1)
-    here = lambda i: F.slice("lines", i + 1, window)
+
+    def here(i: Column) -> Column:
+        return F.slice("lines", i + 1, window)
+
     windows = F.transform(
         F.sequence(F.lit(0), F.size("lines") - window),
         lambda i: F.when(

@@ -73,5 +73,6 @@ def scalar_timestamp(df, expr: Column) -> Column:
     A default such as "the newest event time" is used in several expressions; as a
     literal it is computed by one small job instead of once per expression.
     """
-    value = df.select(expr.alias("v")).first()["v"]
-    return F.lit(value).cast("timestamp")
+    # Microseconds, as a local time on the driver is ambiguous when clocks go back.
+    value = df.select(F.unix_micros(expr).alias("v")).first()["v"]
+    return F.timestamp_micros(F.lit(value).cast("long"))

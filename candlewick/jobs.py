@@ -23,7 +23,7 @@ from candlewick.plans.features_job import MarketInputs, complete_features, featu
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.outcomes_job import backfill_outcomes
 from candlewick.plans.store_job import write_snapshot
-from candlewick.session import new_folder
+from candlewick.session import materialize, new_folder
 from candlewick.sources import market as market_src
 from candlewick.sources import prices as price_src
 from candlewick.sources import tables
@@ -414,10 +414,13 @@ def backfill_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFram
 _RETRAINED: dict[tuple[str, str], object] = {}
 
 
-def _retrained(spark: SparkSession, data_dir: str):
-    """The retrain job's result for this session and table folder, run once."""
+def _retrained(spark: SparkSession, data_dir: str, again: bool = False):
+    """The newest run of the retrain job over these tables; the first one where there is none.
+
+    Jobs that score, check or explain models read that run instead of training their own.
+    """
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RETRAINED:
+    if again or key not in _RETRAINED:
         _RETRAINED[key] = training_job.retrain(
             tables.feature_rows(spark, data_dir),
             tables.training_runs(spark, data_dir),
@@ -457,7 +460,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One new run per symbol: search, refit, evaluate, check, record and gate."""
-    return _retrained(spark, data_dir).runs
+    return _retrained(spark, data_dir, again=True).runs
 
 
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,10 +517,12 @@ def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift, live accuracy, model version and latency per symbol as metric points."""
     rows = tables.feature_rows(spark, data_dir)
-    cycle = monitor_job.monitor_cycle(rows, tables.prediction_log(spark, data_dir), tables.metric_points(spark, data_dir))
+    detected = materialize(drift.drift_summary(drift.ks_drift_by_feature(rows)))
+    cycle = monitor_job.monitor_cycle(
+        rows, tables.prediction_log(spark, data_dir), tables.metric_points(spark, data_dir), detected
+    )
     work = new_folder(spark, "monitoring")
     stored = cycle.cache()
-    detected = drift.drift_summary(drift.ks_drift_by_feature(rows))
     monitor_job.drift_requests(stored, detected).write.mode("append").parquet(f"{work}/retrain_requests")
     monitor_job.as_metric_points(stored).write.mode("append").parquet(f"{work}/metric_points")
     return stored

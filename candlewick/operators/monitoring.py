@@ -118,17 +118,18 @@ def distinct_points(points: DataFrame) -> DataFrame:
 
 
 def stat_of(value: Column) -> list[Column]:
-    """The partial statistics a rollup needs: sum, maximum and count."""
+    """The partial statistics a rollup needs: sum, maximum and counts."""
     return [
         F.sum(value).alias("_sum"),
         F.max(value).alias("_max"),
+        F.count(value).alias("_values"),
         F.count("*").alias("n_points"),
     ]
 
 
 def finish_stat(metric: Column) -> Column:
     return (
-        F.when(metric.isin("RollingAccuracy", "PredictionLatency"), F.col("_sum") / F.col("n_points"))
+        F.when(metric.isin("RollingAccuracy", "PredictionLatency"), F.try_divide(F.col("_sum"), F.col("_values")))
         .when(metric.isin("DriftScore", "ModelVersion"), F.col("_max"))
         .when(metric == "RetrainCount", F.col("_sum"))
     )

@@ -101,21 +101,23 @@ def running_sums(
     if checkpoint:
         df = materialize(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
-    tagged = df.join(bounds, keys).withColumn(
+    # Keys are joined as one struct, in which nulls are equal.
+    df_keyed = df.withColumn("_key", F.struct(*keys))
+    bounds = df_keyed.groupBy("_key").agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
+    tagged = df_keyed.join(bounds, "_key").withColumn(
         "_b", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
     ).drop("_bounds")
-    sums = tagged.groupBy(*keys, "_b").agg(*[F.sum(c).alias(c) for c in cols])
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
+    sums = tagged.groupBy("_key", "_b").agg(*[F.sum(c).alias(c) for c in cols])
+    before = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("_key")
     offsets = sums.select(
-        *keys,
+        "_key",
         "_b",
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in cols],
         *[F.sum(c).over(whole).alias(f"total_{c}") for c in cols],
     )
-    joined = tagged.join(offsets, [*keys, "_b"])
-    inside = Window.partitionBy(*keys, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = tagged.join(offsets, ["_key", "_b"])
+    inside = Window.partitionBy("_key", "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return joined.select(
         *[c for c in df.columns],
         *[(F.sum(c).over(inside) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols],

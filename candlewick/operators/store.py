@@ -216,7 +216,9 @@ def model_input_rows(compacted: DataFrame) -> DataFrame:
 
 
 def training_set(rows: DataFrame) -> DataFrame:
-    """Latest write per key with a label and all 15 features present."""
+    """Latest write per key with a label and all 15 features present; an empty store is an error."""
+    if rows.isEmpty():
+        raise ValueError("no labelled rows: the feature store is empty")
     compacted = compact_feature_store(rows)
     cond = F.col("label").isNotNull()
     for f in FEATURES:

@@ -40,5 +40,8 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def has_batches(root: str) -> bool:
-    return os.path.isdir(root) and any(n.startswith("batch_id=") for n in os.listdir(root))
+def has_batches(spark: SparkSession, root: str) -> bool:
+    """Whether a batch folder exists under ``root``, on whatever storage that is."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "batch_id=*"))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0

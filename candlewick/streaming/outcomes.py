@@ -29,7 +29,7 @@ def start(log: DataFrame, daily_prices: DataFrame, out_dir: str, checkpoint: str
         seen = read_batches(spark, pending_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
         horizon = scalar_timestamp(seen, F.max(F.col("ts").try_cast("timestamp")))
         due = seen.where(F.col("ts").try_cast("timestamp") + minutes(HORIZON_MINUTES) <= horizon)
-        if has_batches(outcome_dir):
+        if has_batches(spark, outcome_dir):
             done = read_batches(spark, outcome_dir, OUTCOME_SCHEMA + ", batch_id int").where(F.col("batch_id") < batch_id)
             due = due.join(done.select("prediction_id"), "prediction_id", "left_anti")
         write_batch(realized_outcomes(due, daily_prices), outcome_dir, batch_id)
@@ -43,7 +43,7 @@ def flush(spark: SparkSession, daily_prices: DataFrame, out_dir: str) -> None:
     """At the end of the input, resolve every prediction still waiting."""
     pending = read_batches(spark, os.path.join(out_dir, "pending")).drop("batch_id")
     outcome_dir = os.path.join(out_dir, "outcomes")
-    done = read_batches(spark, outcome_dir, OUTCOME_SCHEMA + ", batch_id int") if has_batches(outcome_dir) else None
+    done = read_batches(spark, outcome_dir, OUTCOME_SCHEMA + ", batch_id int") if has_batches(spark, outcome_dir) else None
     rest = pending if done is None else pending.join(done.select("prediction_id"), "prediction_id", "left_anti")
     final_id = 1 + (done.agg(F.max("batch_id")).first()[0] if done is not None else 0)
     write_batch(realized_outcomes(rest, daily_prices), outcome_dir, final_id)

@@ -47,7 +47,7 @@ def start(
         spark = batch.sparkSession
         versions = spark.createDataFrame(list(model_versions.items()), "symbol string, _version int")
         rows = compact_feature_store(batch)
-        if has_batches(snap_dir):
+        if has_batches(spark, snap_dir):
             prev = read_batches(spark, snap_dir).where(F.col("batch_id") < batch_id)
             newest = prev.agg(F.max("batch_id")).first()[0]
             snap = advance_snapshot(prev.where(F.col("batch_id") == newest).drop("batch_id"), batch) if newest is not None else materialize_online_features(batch)

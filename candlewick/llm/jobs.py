@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.encoding import encode, tokenizer_path
@@ -17,12 +17,15 @@ from candlewick.llm.toxicity import score_toxicity
 from candlewick.llm.vector_duplicates import vector_duplicates
 from candlewick.session import read_table
 
-#: A quarter of the documents, by a checksum of their id, whose labels no model sees.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 #: Scores from which a document counts as toxic.
 TOXIC = 0.3
 
 
+def held_out() -> Column:
+    """A quarter of the documents, by a checksum of their id, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 4,096 tokens, with a checksum of their ids."""
     pieces = pack(read_table(spark, data_dir, "documents"), tokenizer_path())
@@ -50,10 +53,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned without the labels of the held-out quarter."""
     scored = score_toxicity(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~HELD_OUT
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out()
     )
     predicted = (F.col("score") >= TOXIC).cast("int").alias("predicted")
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", predicted, "evidence")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "evidence")
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

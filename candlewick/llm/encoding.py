@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -20,6 +23,26 @@ from candlewick.llm.texts import lists, text_runs
 #: Distinct words whose ids a worker remembers; as many again stay until these are full.
 REMEMBERED = 500_000
 
+_PUNCTUATION = string.punctuation.encode()
+
+
+def _byte_signs() -> str:
+    """The character that stands for each byte: itself if it prints, else one from 256 on."""
+    printing = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [x for x in range(256) if x not in printing]
+    return "".join(chr(x if x in printing else 256 + others.index(x)) for x in range(256))
+
+
+_BYTE_SIGNS = _byte_signs()
+
+
+def latin_piece(word: str) -> str | None:
+    """How the tokenizer spells a word of Latin letters, which is one piece; None for other words."""
+    small = word.lower()
+    if small.isalpha() and max(small) < "\u0250":
+        return charmap_decode(small.encode(), "strict", _BYTE_SIGNS)[0]
+    return None
+
 
 def tokenizer_path(folder: str | None = None) -> str:
     """The file of the lower-case word tokenizer in ``folder``, by default ``TOKENIZER_DIR``."""
@@ -30,8 +53,8 @@ class Words(dict):
     """Ids of words as little-endian unsigned 32-bit integers, encoded when first asked for.
 
     No token spans white space, so texts can be encoded word by word. The tokenizer
-    lower-cases text and parts letters from full stops and commas, so "Word", "word" and
-    "word," are encoded as one.
+    lower-cases text and parts letters from the punctuation behind them, so "Word", "word"
+    and "word," are encoded as one.
     """
 
     def __init__(self, encode: Callable[[str], list[int]]):
@@ -42,12 +65,14 @@ class Words(dict):
         ids = self.older.get(word)
         if ids is None:
             small = word.lower() if word.isalpha() else word
+            letters = word.rstrip(_PUNCTUATION)
             if small != word:
                 ids = self[small]
-            elif word[-1:] in (b".", b",") and word[:-1].decode()[-1:].lower().isalpha():
-                ids = self[word[:-1]] + self[word[-1:]]
+            elif len(letters) < len(word) and letters.decode().lower().isalpha():
+                ids = self[letters] + self[word[len(letters) :]]
             else:
-                ids = np.array(self.encode(word.decode()), dtype="<u4").tobytes()
+                found = self.encode(word.decode())
+                ids = pack(f"<{len(found)}I", *found)
         self[word] = ids
         return ids
 
@@ -92,8 +117,8 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text without white space at its ends."""
-        if text.isascii() and text.isalpha():  # one piece, whose letters stand for themselves
-            return [self.vocabulary[x] for x in self._piece(text.lower())]
+        if piece := latin_piece(text):
+            return [self.vocabulary[x] for x in self._piece(piece)]
         parts = self.special_pattern.split(text) if self.special_pattern else [text]
         ids = []
         for part in parts:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlewick.llm.encoding import Words
+from candlewick.llm.encoding import Words, latin_piece
 from candlewick.llm.groups import whole_groups
 from candlewick.llm.texts import WORD_VALUES, segment_hashes, text_runs, word_starts
 
@@ -123,7 +123,14 @@ def _words(path: str) -> Words:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Words(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    model = tokenizer.model
+
+    def encode(word: str) -> list[int]:
+        if piece := latin_piece(word):  # needs no normalising or splitting
+            return [token.id for token in model.tokenize(piece)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return Words(encode)
 
 
 class Index:

@@ -233,6 +233,16 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.point_in_time_join(probes, compacted)
 
 
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: values logged when serving against those stored for the same moment."""
+    probes = with_time(tables.prediction_log(spark, data_dir)).select(
+        "symbol", F.col("t").alias("probe_time"), "features"
+    )
+    compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))
+    pairs = store.point_in_time_join(probes, compacted)
+    return scoring.serving_skew(pairs.where(F.col("event_timestamp").isNotNull()))
+
+
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of each symbol's online features against the 75-minute TTL."""
     rows = tables.feature_rows(spark, data_dir)
@@ -291,6 +301,12 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_summary(drift.ks_drift_by_feature(tables.feature_rows(spark, data_dir)))
 
 
+def champion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: its newest feature rows against the stored baseline of its champion."""
+    compacted = materialize(store.compact_feature_store(tables.feature_rows(spark, data_dir)))
+    return drift.champion_drift(drift_baseline(spark, data_dir), compacted)
+
+
 def pooled_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols pooled: the last 7 days against all earlier rows, per feature."""
     return drift.pooled_drift(tables.feature_rows(spark, data_dir))
@@ -342,6 +358,19 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(log, ["model_version"], F.col("probability"), F.col("actual_label") == "VOLATILE")
 
 
+def accuracy_on_training_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged predictions judged by the label that models train on, per model version.
+
+    A prediction belongs to the feature row that was current at its time.
+    """
+    probes = with_time(tables.prediction_log(spark, data_dir)).select(
+        "symbol", F.col("t").alias("probe_time"), "prediction", "probability", "model_version"
+    )
+    labelled = build_feature_table(spark, data_dir)
+    judged = store.point_in_time_join(probes, labelled, values=["label"])
+    return evaluation.accuracy_on_labels(materialize(judged))
+
+
 def model_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged model-version strings parsed to integers."""
     return monitoring.model_version_numbers(tables.prediction_log(spark, data_dir))

@@ -8,6 +8,8 @@ shuffle, so a hot symbol costs one pre-aggregated row per task, not a hot task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,9 +130,10 @@ def point_in_time_join(
     features: DataFrame,
     probe_time: str = "probe_time",
     ttl_minutes: int = FEATURE_TTL_MINUTES,
+    values: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """For each probe, the newest feature row of its symbol at or before its time and
-    at most ``ttl_minutes`` old (a left as-of join).
+    at most ``ttl_minutes`` old (a left as-of join): its time and its ``values``.
 
     ``features`` must hold one row per ``(symbol, event_timestamp)`` (a compacted
     store). The timeline is cut into buckets one TTL wide; a feature row is placed in
@@ -146,7 +149,7 @@ def point_in_time_join(
         "symbol",
         F.col("event_timestamp").alias("_t"),
         F.lit(0).alias("_side"),
-        F.struct("event_timestamp", *FEATURES).alias("_feat"),
+        F.struct("event_timestamp", *values).alias("_feat"),
         F.lit(None).cast(probe_type).alias("_probe"),
     )
     bucket = F.floor(F.unix_micros("_t") / F.lit(ttl_us))
@@ -173,7 +176,7 @@ def point_in_time_join(
     return matched.select(
         "_probe.*",
         F.when(fresh, F.col("_match.event_timestamp")).alias("event_timestamp"),
-        *[F.when(fresh, F.col(f"_match.{f}")).alias(f) for f in FEATURES],
+        *[F.when(fresh, F.col(f"_match.{f}")).alias(f) for f in values],
     )
 
 

@@ -440,22 +440,22 @@ def backfill_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- models
 
-_RETRAINED: dict[tuple[str, str], object] = {}
+_RUNS: dict[tuple[str, str], object] = {}
 
 
-def _retrained(spark: SparkSession, data_dir: str, again: bool = False):
+def newest_run(spark: SparkSession, data_dir: str, again: bool = False):
     """The newest run of the retrain job over these tables; the first one where there is none.
 
     Jobs that score, check or explain models read that run instead of training their own.
     """
     key = (spark.sparkContext.applicationId, data_dir)
-    if again or key not in _RETRAINED:
-        _RETRAINED[key] = training_job.retrain(
+    if again or key not in _RUNS:
+        _RUNS[key] = training_job.retrain(
             tables.feature_rows(spark, data_dir),
             tables.training_runs(spark, data_dir),
             new_folder(spark, "training"),
         )
-    return _RETRAINED[key]
+    return _RUNS[key]
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,22 +479,22 @@ def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosting settings per symbol chosen by mean positive-class F1 over three folds."""
-    return training.search_table(spark, _retrained(spark, data_dir).search)
+    return training.search_table(spark, newest_run(spark, data_dir).search)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized per-feature importance of each symbol's chosen model."""
-    return training.feature_importance_rows(spark, _retrained(spark, data_dir).models)
+    return training.feature_importance_rows(spark, newest_run(spark, data_dir).models)
 
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One new run per symbol: search, refit, evaluate, check, record and gate."""
-    return _retrained(spark, data_dir, again=True).runs
+    return newest_run(spark, data_dir, again=True).runs
 
 
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload each saved model and count shape violations on its holdout plus a zero row."""
-    result = _retrained(spark, data_dir)
+    result = newest_run(spark, data_dir)
     data = training_job.prepare(tables.feature_rows(spark, data_dir))
     rows = []
     for symbol, path in sorted(result.paths.items()):
@@ -505,7 +505,7 @@ def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_compacted(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    result = _retrained(spark, data_dir)
+    result = newest_run(spark, data_dir)
     versions = spark.createDataFrame(
         [(s, v) for s, v in result.model_versions.items()], "symbol string, _version int"
     )
@@ -531,7 +531,7 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each requested symbol's current features, score them and append to the log."""
     rows = tables.feature_rows(spark, data_dir)
-    result = _retrained(spark, data_dir)
+    result = newest_run(spark, data_dir)
     served = serving_job.serve_batch(
         rows,
         tables.prediction_log(spark, data_dir),
@@ -567,7 +567,7 @@ def score_onnx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from candlewick.operators.onnx_export import export_onnx, score_with_onnx
 
-    result = _retrained(spark, data_dir)
+    result = newest_run(spark, data_dir)
     folder = new_folder(spark, "onnx")
     os.makedirs(folder, exist_ok=True)
     compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))

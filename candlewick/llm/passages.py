@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import save
-from candlewick.llm.texts import BLANK, BYTE_VALUES, segment_hashes, text_runs
+from candlewick.llm.texts import BLANK, BYTE_VALUES, span_hashes, text_runs
 
 #: One in so many words begins a chunk.
 CHUNK_WORDS = 3
 #: Bytes after which a stretch without a cut is cut all the same.
 LONGEST = 512
-#: Chunks shorter than this follow their neighbours instead of being looked up.
-SHORTEST = 12
-#: Repeated chunks go where this many bytes or more of them stand in a row.
+#: Chunks go where this many bytes or more of them stand in the same row in one earlier place.
 PASSAGE_BYTES = 120
 
 _GEAR = np.random.default_rng(5).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -55,9 +53,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """Remove passages that stand in a document with a smaller key, or earlier in the same one.
 
     Texts are cut into chunks of about three words by their content, so equal passages have
-    equal chunks wherever they stand. A chunk is a repeat if its digest occurs in a
-    document with a smaller key or earlier in its own; runs of repeats of at least
-    ``PASSAGE_BYTES`` go. Up to a chunk at each end of a passage can stay.
+    equal chunks wherever they stand. Looked up are the shortest rows of chunks of at least
+    ``PASSAGE_BYTES``, from each chunk on and up to each chunk. A row goes if it stands as a
+    whole in a document with a smaller key or earlier in its own, so common phrases
+    that never stood together stay. Up to a chunk at each end of a passage can stay.
 
     Returns the rows with all their columns, the text without repeats, and
     ``removed_passages`` (array<struct<start, length>>, in characters of the original text).
@@ -72,26 +71,27 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_runs(batch):
-                starts, owner, digests = _chunks(data, offsets)
-                long = np.diff(np.r_[starts, len(data)]) >= SHORTEST
-                order = np.lexsort((digests[long], owner[long]))
-                own, digest = owner[long][order], digests[long][order]
+                starts = chunk_starts(data, offsets)
+                first, last, owner = _rows(starts, offsets)
+                digests = _digests(data, starts, first, last)
+                order = np.lexsort((digests, owner))
+                own, digest = owner[order], digests[order]
                 new = np.ones(len(own), dtype=bool)
                 new[1:] = (own[1:] != own[:-1]) | (digest[1:] != digest[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(own[new])), pa.array(digest[new])], names=["id", "digest"]
                 )
 
-    chunks = rows.where("id is not null").mapInArrow(chunked, f"id {id_type}, digest bigint")
+    passages = rows.where("id is not null").mapInArrow(chunked, f"id {id_type}, digest bigint")
     shared = save(
-        chunks.groupBy("digest")
+        passages.groupBy("digest")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where("first < last")
         .drop("last"),
-        "shared-chunks",
+        "shared-passages",
     )
     repeats = (
-        chunks.join(shared, "digest")
+        passages.join(shared, "digest")
         .where("id > first")
         .groupBy(F.col("id").alias("__id"))
         .agg(F.collect_set("digest").alias("__repeats"))
@@ -104,11 +104,27 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     )
 
 
-def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of the text, and digest of each chunk."""
-    starts = chunk_starts(data, offsets)
-    owner = np.searchsorted(offsets, starts, side="right") - 1
-    return starts, owner, segment_hashes(data, starts, BYTE_VALUES).view(np.int64)
+def _rows(starts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First chunk, chunk after the last one, and text of each row of chunks to look up.
+
+    Any longer row is covered by those inside it. They are in the order of the texts, and rows
+    of equal content in the order of their places.
+    """
+    ends = np.r_[starts, offsets[-1]][1:]
+    text = np.searchsorted(offsets, starts, side="right") - 1
+    chunk = np.arange(len(starts))
+    upto = np.searchsorted(ends, starts + PASSAGE_BYTES)
+    since = np.searchsorted(starts, ends - PASSAGE_BYTES, side="right") - 1
+    onward = upto < np.searchsorted(starts, offsets[1:])[text]
+    back = (since >= np.searchsorted(starts, offsets[:-1])[text]) & (upto[since] != chunk)
+    first = np.r_[chunk[onward], since[back]]
+    last = np.r_[upto[onward], chunk[back]] + 1
+    order = np.argsort(text[first], kind="stable")
+    return first[order], last[order], text[first[order]]
+
+
+def _digests(data: np.ndarray, starts: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return span_hashes(data, starts, first, last, BYTE_VALUES).view(np.int64)
 
 
 def _without(text: str):
@@ -117,8 +133,10 @@ def _without(text: str):
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_runs(batch, text):
-                starts, owner, digests = _chunks(data, offsets)
-                ends = np.r_[starts[1:], len(data)]
+                starts = chunk_starts(data, offsets)
+                edges = np.r_[starts, len(data)]
+                begin, end, owner = _rows(starts, offsets)
+                digests = _digests(data, starts, begin, end)
                 first = np.searchsorted(owner, np.arange(len(offsets)))
                 texts = part.column(text).to_pylist()
                 repeats = part.column("__repeats")
@@ -134,12 +152,11 @@ def _without(text: str):
                         repeat |= np.isin(own, repeats[i].values.to_numpy())
                     if not repeat.any():
                         continue
-                    passages = _passages(repeat, starts[low:high] - offsets[i], ends[low:high] - offsets[i])
-                    if passages:
-                        raw = data[offsets[i] : offsets[i + 1]].tobytes()
-                        texts[i], found = _cut(raw, passages)
-                        spans += found
-                        counts[i] = len(found)
+                    rows = edges[begin[low:high][repeat]], edges[end[low:high][repeat]]
+                    raw = data[offsets[i] : offsets[i + 1]].tobytes()
+                    texts[i], found = _cut(raw, _joined(*(x - offsets[i] for x in rows)))
+                    spans += found
+                    counts[i] = len(found)
                 kind = pa.struct([("start", pa.int32()), ("length", pa.int32())])
                 ends_at = pa.array(np.r_[0, np.cumsum(counts)], type=pa.int32())
                 columns = {x: part.column(x) for x in part.schema.names if x != "__repeats"}
@@ -150,19 +167,12 @@ def _without(text: str):
     return cleaned
 
 
-def _passages(repeat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Byte ranges of long enough runs of repeats; short chunks between two repeats go with them."""
-    long = np.flatnonzero(ends - starts >= SHORTEST)
-    told = repeat[long]
-    joined = told[:-1] & told[1:]
-    change = np.zeros(len(repeat) + 1, dtype=np.int64)
-    np.add.at(change, long[:-1][joined], 1)
-    np.add.at(change, long[1:][joined], -1)
-    repeat = np.cumsum(change[:-1]) > 0
-    repeat[long[told]] = True
-    edges = np.flatnonzero(np.diff(np.r_[False, repeat, False]))
-    runs = zip(starts[edges[::2]].tolist(), ends[edges[1::2] - 1].tolist(), strict=True)
-    return [(low, high) for low, high in runs if high - low >= PASSAGE_BYTES]
+def _joined(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Byte ranges that these ranges cover, with those that overlap or touch as one."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return list(zip(starts[np.r_[0, new]].tolist(), ends[np.r_[new - 1, -1]].tolist(), strict=True))
 
 
 def _cut(raw: bytes, passages: list[tuple[int, int]]) -> tuple[str, list[dict[str, int]]]:

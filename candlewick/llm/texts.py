@@ -57,6 +57,17 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) ->
     return mix(np.add.reduceat(values[data] * up, starts) * down[starts])
 
 
+def span_hashes(
+    data: np.ndarray, starts: np.ndarray, first: np.ndarray, last: np.ndarray, values: np.ndarray
+) -> np.ndarray:
+    """A 64-bit hash of the bytes from each segment ``first`` to the end of the one before ``last``."""
+    if not len(first):
+        return np.empty(0, dtype=np.uint64)
+    up, down = _base_powers(len(data))
+    sums = np.r_[np.uint64(0), np.cumsum(np.add.reduceat(values[data] * up, starts))]
+    return mix((sums[last] - sums[first]) * down[starts[first]])
+
+
 def text_runs(
     batch: pa.RecordBatch, column: str = "text", limit: int = RUN_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

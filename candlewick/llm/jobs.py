@@ -13,6 +13,7 @@ from candlewick.llm.packing import pack
 from candlewick.llm.passages import remove_repeated_passages
 from candlewick.llm.quality import text_quality
 from candlewick.llm.repeated_lines import remove_repeated_lines
+from candlewick.llm.sharding import shard
 from candlewick.llm.toxicity import score_toxicity
 from candlewick.llm.vector_duplicates import vector_duplicates
 from candlewick.session import read_table
@@ -91,3 +92,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors with their links at a cosine of 0.95 or more and their group."""
     return vector_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 16 shards with nearly the same number of bytes, equal texts together."""
+    return shard(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -178,24 +178,23 @@ def _search(rows: DataFrame, cells: Cells, asks: DataFrame, k: int, same_label:
         [(n, -(-size // BLOCK_ROWS)) for n, size in enumerate(sizes) if size], "cell int, parts int"
     )
     stored = rows.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    no_floor = F.lit(float("-inf"))
-    waiting = asks.withColumn("seen", F.lit(0)).withColumn("floor", no_floor)
+    waiting = asks.withColumn("seen", F.lit(0))
     best, limit = None, FIRST_ROWS
     while best is None or not waiting.isEmpty():
 
         def visit(batches: Iterator[pa.RecordBatch], limit: int = limit) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 plans = [
-                    _next_cells(half_bounds, cells.counts, seen, floor, limit)
-                    for half_bounds, seen, floor in zip(
+                    _next_cells(half_bounds, cells.counts, seen, _floor(lows), limit)
+                    for half_bounds, seen, lows in zip(
                         _half_bounds(_matrix(batch).astype(np.float64), cells),
                         batch.column("seen").to_pylist(),
-                        batch.column("floor").to_pylist(),
+                        batch.column("low").to_pylist(),
                         strict=True,
                     )
                 ]
                 visited, seen, rest = zip(*plans, strict=True) if plans else ([], [], [])
-                batch = batch.drop_columns(["seen", "floor"])
+                batch = batch.drop_columns(["seen"])
                 batch = batch.append_column("seen", pa.array(seen, type=pa.int32()))
                 batch = batch.append_column("rest", pa.array(rest, type=pa.float64()))
                 yield batch.append_column("cells", pa.array(visited, type=pa.list_(pa.int32())))
@@ -228,27 +227,29 @@ def _search(rows: DataFrame, cells: Cells, asks: DataFrame, k: int, same_label:
 
 
 def _still_open(asks: DataFrame, best: DataFrame, k: int) -> DataFrame:
-    """Asks with a window that a cell not yet visited could change, with the score to reach."""
+    """Asks with a window that a cell not yet visited could change.
+
+    A window that has its ``k`` rows now begins at the last one's score.
+    """
     last = best.where(F.col("rank") == k).groupBy("ask").agg(
         F.map_from_entries(F.collect_list(F.struct("window", "score"))).alias("last")
     )
-    # Below its kth score or its low end, nothing can enter a window.
-    floors = F.transform(
-        "low",
-        lambda low, n: F.greatest(
-            F.coalesce(low.cast("double"), F.lit(float("-inf"))),
-            F.coalesce(F.try_element_at("last", n).cast("double"), F.lit(float("-inf"))),
-        ),
-    )
+    raised = F.transform("low", lambda low, n: F.greatest(low, F.try_element_at("last", n)))
+    open_end = F.exists("low", lambda low: low.isNull())
     return (
         asks.join(last, "ask", "left")
-        .withColumn("floor", F.array_min(floors))
-        .where(F.col("rest") >= F.col("floor"))
+        .withColumn("low", raised)
         .where(F.col("rest") > float("-inf"))
+        .where(open_end | (F.col("rest") >= F.array_min("low")))
         .drop("last", "rest")
     )
 
 
+def _floor(lows: list[int | None]) -> float:
+    """The least score that still matters to any window."""
+    return min((float("-inf") if x is None else x for x in lows), default=float("inf"))
+
+
 def _half_bounds(values: np.ndarray, cells: Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each vector, the highest score that each code of either half can give it."""
     middle = cells.centres[0].shape[1]

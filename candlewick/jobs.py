@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.time import scalar_timestamp
+from candlewick.operators import backtest
 from candlewick.operators import candles as candle_ops
 from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training
 from candlewick.operators.context import candle_dates, daily_sentiment as fill_sentiment
@@ -492,6 +493,14 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_run(spark, data_dir, again=True).runs
 
 
+def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported model, champion or not, on its symbol's one common holdout."""
+    split = splits.time_split(store.training_set(tables.feature_rows(spark, data_dir)))
+    return backtest.backtest_saved_models(
+        tables.model_files(spark, data_dir), tables.training_runs(spark, data_dir), split.where("split = 'test'")
+    )
+
+
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload each saved model and count shape violations on its holdout plus a zero row."""
     result = newest_run(spark, data_dir)

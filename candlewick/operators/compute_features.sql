@@ -82,7 +82,7 @@ WITH good AS (
 ), market_filled AS (
     SELECT d.symbol, d.date,
            coalesce(last_value(cd.change IGNORE NULLS) OVER wf, first_value(cd.change IGNORE NULLS) OVER wb, 0.0) AS market_cap_change_24h,
-           coalesce(last_value(cd.dominance IGNORE NULLS) OVER wf, first_value(cd.dominance IGNORE NULLS) OVER wb, a.anchor) AS btc_dominance
+           coalesce(last_value(cd.dominance IGNORE NULLS) OVER wf, first_value(cd.dominance IGNORE NULLS) OVER wb, CASE WHEN d.symbol IN (SELECT symbol FROM daily_cap) THEN a.anchor ELSE 55.0 END) AS btc_dominance
     FROM dates d LEFT JOIN cap_days cd USING (symbol, date) LEFT JOIN anchors a USING (symbol)
     WINDOW wf AS (PARTITION BY d.symbol ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
            wb AS (PARTITION BY d.symbol ORDER BY d.date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)

@@ -173,6 +173,28 @@ TRAINING_RUN_SCHEMA = T.StructType(
     ]
 )
 
+MODEL_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("exported_at", T.TimestampType()),
+        T.StructField("base_margin", T.FloatType()),
+        T.StructField(
+            "nodes",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("tree", T.IntegerType()),
+                        T.StructField("node", T.IntegerType()),
+                        T.StructField("feature", T.IntegerType()),
+                        T.StructField("threshold", T.FloatType()),
+                        T.StructField("leaf", T.FloatType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 # Declared schema of each stored table, by table name.
 TABLE_SCHEMAS = {
     "candle_snapshots": CANDLE_SNAPSHOT_SCHEMA,
@@ -183,4 +205,5 @@ TABLE_SCHEMAS = {
     "prediction_log": PREDICTION_LOG_SCHEMA,
     "training_runs": TRAINING_RUN_SCHEMA,
     "metric_points": METRIC_POINT_SCHEMA,
+    "model_files": MODEL_FILE_SCHEMA,
 }

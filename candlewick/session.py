@@ -22,6 +22,7 @@ TABLES = (
     "prediction_log",
     "training_runs",
     "metric_points",
+    "model_files",
 )
 
 

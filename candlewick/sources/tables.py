@@ -37,3 +37,7 @@ def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_points")
+
+
+def model_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_files")

@@ -7,13 +7,16 @@ folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.time import scalar_timestamp
 from candlewick.operators import backtest
 from candlewick.operators import candles as candle_ops
-from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training
+from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training, trees
 from candlewick.operators.context import candle_dates, daily_sentiment as fill_sentiment
 from candlewick.operators.context import market_context
 from candlewick.operators.features import price_features
@@ -24,7 +27,7 @@ from candlewick.plans.features_job import MarketInputs, complete_features, featu
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.outcomes_job import backfill_outcomes
 from candlewick.plans.store_job import write_snapshot
-from candlewick.session import materialize, new_folder
+from candlewick.session import materialize, new_folder, work_root
 from candlewick.sources import market as market_src
 from candlewick.sources import prices as price_src
 from candlewick.sources import tables
@@ -441,56 +444,56 @@ def backfill_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- models
 
-_RUNS: dict[tuple[str, str], object] = {}
 
 
-def newest_run(spark: SparkSession, data_dir: str, again: bool = False):
-    """The newest run of the retrain job over these tables; the first one where there is none.
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """The lasting folder of the models trained on these tables as they are now.
 
-    Jobs that score, check or explain models read that run instead of training their own.
+    Its name follows from what the tables hold, so any session finds the models of an
+    earlier one, and none serves a model of older rows.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if again or key not in _RUNS:
-        _RUNS[key] = training_job.retrain(
-            tables.feature_rows(spark, data_dir),
-            tables.training_runs(spark, data_dir),
-            new_folder(spark, "training"),
-        )
-    return _RUNS[key]
+    rows = tables.feature_rows(spark, data_dir).agg(F.count("*"), F.max("created_timestamp")).first()
+    runs = tables.training_runs(spark, data_dir).agg(F.count("*"), F.max("created_at")).first()
+    name = hashlib.sha256(repr((data_dir, tuple(rows), tuple(runs))).encode()).hexdigest()[:16]
+    return os.path.join(work_root(spark), "models", name)
+
+
+def published_models(spark: SparkSession, data_dir: str) -> training_job.Published:
+    """The newest run of each symbol on these tables; trains only where there is none yet."""
+    folder = model_folder(spark, data_dir)
+    found = training_job.published(spark, folder)
+    if found is None:
+        retrain_model(spark, data_dir)
+        found = training_job.published(spark, folder)
+    return found
+
+
+def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One new run per symbol: search, evaluate, check, record and gate."""
+    return training_job.retrain(
+        tables.feature_rows(spark, data_dir), tables.training_runs(spark, data_dir), model_folder(spark, data_dir)
+    )
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one class-weighted boosted-tree model per symbol (rate 0.1, depth 3, 50 trees)
-    on its training split; returns each model's fit on its own rows."""
-    data = training_job.prepare(tables.feature_rows(spark, data_dir))
-    settings = training.Settings(0.1, 3, 50)
-
-    def task(symbol):
-        def run():
-            rows = training.with_weight(data.train.where(F.col("symbol") == symbol), data.weights[symbol])
-            return training.fit_classifier(rows, settings, n_rows=data.sizes[symbol])
-        return run
-
-    models = dict(zip(data.symbols, training.run_parallel([task(s) for s in data.symbols], 8)))
-    scored = training_job.score_by_symbol(models, data.train)
+    """One class-weighted boosted-tree model per symbol (rate 0.1, depth 3, 50 trees) on its
+    training split; returns each model's fit on its own rows."""
+    train = training_job.split_rows(tables.feature_rows(spark, data_dir)).where("split = 'train'")
+    models = training.fit_classifier(materialize(training.training_rows(train)))
+    actual = F.when(F.col("label") == 1, "VOLATILE").otherwise("CALM")
     return evaluation.classification_metrics(
-        scored, ["symbol"], F.col("predicted_class"), F.when(F.col("label") == 1, "VOLATILE").otherwise("CALM"), "VOLATILE"
+        trees.score_with_trees(train, models), ["symbol"], F.col("predicted_class"), actual, "VOLATILE"
     ).select("symbol", F.col("n").alias("n_rows"), F.col("accuracy").alias("train_accuracy"), F.col("f1").alias("train_f1"))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosting settings per symbol chosen by mean positive-class F1 over three folds."""
-    return training.search_table(spark, newest_run(spark, data_dir).search)
+    return published_models(spark, data_dir).search
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized per-feature importance of each symbol's chosen model."""
-    return training.feature_importance_rows(spark, newest_run(spark, data_dir).models)
-
-
-def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One new run per symbol: search, refit, evaluate, check, record and gate."""
-    return newest_run(spark, data_dir, again=True).runs
+    return training.feature_importance(published_models(spark, data_dir).models)
 
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,32 +505,21 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload each saved model and count shape violations on its holdout plus a zero row."""
-    result = newest_run(spark, data_dir)
-    data = training_job.prepare(tables.feature_rows(spark, data_dir))
-    rows = []
-    for symbol, path in sorted(result.paths.items()):
-        holdout = data.test.where(F.col("symbol") == symbol)
-        bad = training_job.validate_scores(path, holdout)
-        rows.append((symbol, holdout.count() + 1, bad, bad == 0))
-    return spark.createDataFrame(rows, "symbol string, n_scored long, n_bad long, passed boolean")
-
-
-def _score_compacted(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    result = newest_run(spark, data_dir)
-    versions = spark.createDataFrame(
-        [(s, v) for s, v in result.model_versions.items()], "symbol string, _version int"
-    )
-    scored = training_job.score_by_symbol(result.models, rows).join(versions, "symbol", "left")
-    return scored.withColumn("model_version", scoring.version_label(F.col("_version"))).drop("_version")
+    """Read each saved model back and count bad scores on its holdout plus a row of zeros."""
+    test = training_job.split_rows(tables.feature_rows(spark, data_dir)).where("split = 'test'")
+    return training_job.check_scores(published_models(spark, data_dir).models, test)
+
+
+def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))
+    return compacted.where(scoring.first_missing_feature().isNull())
 
 
 def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every complete stored feature row with its symbol's newly chosen model."""
-    compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))
-    complete_rows = compacted.where(scoring.first_missing_feature().isNull())
-    scored = _score_compacted(spark, data_dir, complete_rows)
-    return scored.select(
+    version = scoring.version_label(F.col("model_version")).alias("model_version")
+    models = published_models(spark, data_dir).models.select("symbol", version, "base_margin", "nodes")
+    return trees.score_with_trees(_complete_rows(spark, data_dir), models).select(
         scoring.prediction_id(F.col("symbol"), F.col("event_timestamp"), F.col("model_version")).alias("prediction_id"),
         "symbol",
         "event_timestamp",
@@ -537,15 +529,31 @@ def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_with_champion_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every complete stored feature row with the exported file of its symbol's champion.
+
+    Symbols whose champion has no usable file are left out.
+    """
+    champions = current_champion(spark, data_dir).select(
+        F.col("model_scope").alias("symbol"), F.col("champion_run_id").alias("run_id")
+    )
+    models = tables.model_files(spark, data_dir).join(champions, "run_id").drop("exported_at")
+    return trees.score_with_trees(_complete_rows(spark, data_dir), models).select(
+        "symbol",
+        "event_timestamp",
+        F.col("predicted_class").alias("prediction"),
+        F.col("probability_volatile").alias("probability"),
+        "run_id",
+    )
+
+
 def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each requested symbol's current features, score them and append to the log."""
     rows = tables.feature_rows(spark, data_dir)
-    result = newest_run(spark, data_dir)
     served = serving_job.serve_batch(
         rows,
         tables.prediction_log(spark, data_dir),
-        result.models,
-        result.model_versions,
+        published_models(spark, data_dir).models,
         _newest_event(rows),
         new_folder(spark, "serving"),
     )
@@ -564,32 +572,3 @@ def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor_job.drift_requests(stored, detected).write.mode("append").parquet(f"{work}/retrain_requests")
     monitor_job.as_metric_points(stored).write.mode("append").parquet(f"{work}/metric_points")
     return stored
-
-
-def score_onnx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score complete stored feature rows from each symbol's exported model file.
-
-    Each symbol's newly trained model is written once as an ONNX file in the work
-    folder; workers open the file once and score Arrow batches of rows.
-    """
-    import os
-
-    from candlewick.operators.onnx_export import export_onnx, score_with_onnx
-
-    result = newest_run(spark, data_dir)
-    folder = new_folder(spark, "onnx")
-    os.makedirs(folder, exist_ok=True)
-    compacted = store.compact_feature_store(tables.feature_rows(spark, data_dir))
-    complete_rows = compacted.where(scoring.first_missing_feature().isNull())
-    parts = []
-    for symbol, model in sorted(result.models.items()):
-        path = export_onnx(model, os.path.join(folder, f"{symbol}.onnx"))
-        parts.append(
-            score_with_onnx(complete_rows.where(F.col("symbol") == symbol), path).select(
-                "symbol", "event_timestamp", "prediction", "probability", F.lit(path).alias("model_file")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

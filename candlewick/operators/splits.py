@@ -51,6 +51,17 @@ def split_rejects(rows: DataFrame, keys: list[str] | None = None, share: float =
     return counts.where((n_train == 0) | (n_train >= F.col("n_rows")))
 
 
+def require_time_order(split: DataFrame, keys: list[str] | None = None, order: str = "event_timestamp") -> None:
+    """Fail if a series has test rows that are not newer than all of its train rows."""
+    ends = split.groupBy(*(keys or ["symbol"])).agg(
+        F.max(F.when(F.col("split") == "train", F.col(order))).alias("last_train"),
+        F.min(F.when(F.col("split") == "test", F.col(order))).alias("first_test"),
+    )
+    mixed = ends.where("last_train >= first_test").first()
+    if mixed:
+        raise ValueError(f"train and test times overlap: {mixed.asDict()}")
+
+
 def expanding_folds(
     train: DataFrame, keys: list[str] | None = None, order: str = "event_timestamp", n_folds: int = N_FOLDS
 ) -> DataFrame:

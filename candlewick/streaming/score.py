@@ -4,35 +4,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.scoring import first_missing_feature, prediction_id, version_label
 from candlewick.operators.store import advance_snapshot, compact_feature_store, materialize_online_features
+from candlewick.operators.trees import score_with_trees
 from candlewick.streaming.common import has_batches, latest_by, read_batches, write_batch
 
 KEY = ["symbol", "event_timestamp"]
 
 
-def _score(models: dict[str, PipelineModel], versions: DataFrame, rows: DataFrame) -> DataFrame:
-    from candlewick.plans.training_job import score_by_symbol
-
-    scored = score_by_symbol(models, rows).join(versions, "symbol", "left")
-    return scored.select(
+def _score(models: DataFrame, rows: DataFrame) -> DataFrame:
+    versions = models.select("symbol", version_label(F.col("model_version")).alias("model_version"), "base_margin", "nodes")
+    return score_with_trees(rows, versions).select(
         *KEY,
         "created_timestamp",
         F.col("predicted_class").alias("prediction"),
         F.col("probability_volatile").alias("probability"),
-        version_label(F.col("_version")).alias("model_version"),
+        "model_version",
     )
 
 
 def start(
     feature_rows: DataFrame,
-    models: dict[str, PipelineModel],
-    model_versions: dict[str, int | None],
+    models: DataFrame,
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
@@ -45,7 +42,6 @@ def start(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = spark.createDataFrame(list(model_versions.items()), "symbol string, _version int")
         rows = compact_feature_store(batch)
         if has_batches(spark, snap_dir):
             prev = read_batches(spark, snap_dir).where(F.col("batch_id") < batch_id)
@@ -55,7 +51,7 @@ def start(
             snap = materialize_online_features(batch)
         write_batch(snap, snap_dir, batch_id)
         write_batch(rows.select(*KEY, "created_timestamp", first_missing_feature().isNull().alias("complete")), writes_dir, batch_id)
-        write_batch(_score(models, versions, rows.where(first_missing_feature().isNull())), pred_dir, batch_id)
+        write_batch(_score(models, rows.where(first_missing_feature().isNull())), pred_dir, batch_id)
 
     writer = feature_rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,44 +1,79 @@
-"""Serving appends one prediction per accepted symbol and a retry appends nothing."""
+"""Training publishes models that any session can serve, and each request is logged once."""
 
-import tempfile
+import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.functions.time import scalar_timestamp
-from candlewick.operators import training
-from candlewick.plans import training_job
+from candlewick.operators.splits import require_time_order
+from candlewick.operators.training import feature_importance, mark_chosen
 from candlewick.plans.serving_job import serve_batch
+from candlewick.plans.training_job import check_scores, published, retrain, split_rows
 from candlewick.sources import tables
 
+SMALL_GRID = {"learning_rates": (0.1, 0.3), "max_depths": (2,), "n_estimators": (2, 4)}
 
-def test_retry_appends_nothing(spark, sf001):
-    rows = tables.feature_rows(spark, sf001)
-    log = tables.prediction_log(spark, sf001)
-    data = training_job.prepare(rows)
-    models = {
-        s: training.fit_classifier(training.with_weight(data.train.where(F.col("symbol") == s), 1.0), training.Settings(0.1, 3, 5), n_rows=5000)
-        for s in data.symbols
-    }
-    versions = {s: 1 for s in data.symbols}
-    as_of = scalar_timestamp(rows, F.max("event_timestamp"))
-    out = tempfile.mkdtemp(prefix="serving-")
-    first = serve_batch(rows, log, models, versions, as_of, out)
-    n_first = spark.read.parquet(first.log_path).count()
-    served = first.predictions.toPandas()
-    assert set(served.symbol) <= set(r.symbol for r in log.select("symbol").distinct().collect())
-    assert served.prediction_id.is_unique and (served.model_version == "v1").all()
-    assert ((served.probability >= 0) & (served.probability <= 1)).all()
-    second = serve_batch(rows, log, models, versions, as_of, out)
-    assert spark.read.parquet(second.log_path).count() == n_first
-    assert sorted(second.predictions.toPandas().prediction_id) == sorted(served.prediction_id)
-
-
-def test_saved_model_passes_score_check(spark, sf001):
-    data = training_job.prepare(tables.feature_rows(spark, sf001))
-    symbol = data.symbols[0]
-    rows = training.with_weight(data.train.where(F.col("symbol") == symbol), 1.0)
-    model = training.fit_classifier(rows, training.Settings(0.1, 3, 5), n_rows=5000)
-    path = tempfile.mkdtemp(prefix="model-") + "/model"
-    model.save(path)
-    holdout = data.test.where(F.col("symbol") == symbol)
-    assert training_job.validate_scores(path, holdout) == 0
+
+@pytest.fixture(scope="module")
+def trained(spark, sf0001, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("models") / "registry")
+    rows, history = tables.feature_rows(spark, sf0001), tables.training_runs(spark, sf0001)
+    first = retrain(rows, history, folder, SMALL_GRID).toPandas()
+    return folder, first, retrain(rows, history.limit(0), folder, SMALL_GRID).toPandas()
+
+
+def test_the_newest_run_of_a_folder_is_served_without_training(spark, sf0001, trained):
+    folder, first, second = trained
+    assert published(spark, folder + "/other") is None
+    found = published(spark.newSession(), folder)
+    runs = found.runs.toPandas()
+    assert sorted(runs.run_id) == sorted(second.run_id) and not set(first.run_id) & set(second.run_id)
+    # Without a history every run with a positive F1 is promoted.
+    assert ((second.decision == "promoted") == (second.f1 > 0)).all() and (second.champion_f1 == 0).all()
+    assert ((first.decision == "promoted") == (first.f1 > first.champion_f1)).all()
+    models = {x["symbol"]: x for x in found.models.collect()}
+    split = split_rows(tables.feature_rows(spark, sf0001))
+    for run in runs.itertuples():
+        nodes = models[run.symbol]["nodes"]
+        assert max(x["tree"] for x in nodes) + 1 == run.n_estimators
+        sides = split.where(F.col("symbol") == run.symbol).groupBy("split").count().collect()
+        assert {x["split"]: x["count"] for x in sides} == {"train": run.n_train, "test": run.n_test}
+    checked = check_scores(found.models, split.where("split = 'test'")).toPandas().set_index("symbol")
+    assert checked.passed.all()
+    assert (checked.n_scored == runs.set_index("symbol").n_test + 1).all()
+    shares = feature_importance(found.models).toPandas()
+    assert len(shares) == 15 * len(runs)
+    assert ((shares.groupby("symbol").importance.sum() - 1).abs() < 1e-6).all()
+    scores = found.search.toPandas()
+    assert len(scores) == 4 * len(runs) and (scores.groupby("symbol").chosen.sum() == 1).all()
+
+
+def test_a_retry_appends_nothing_and_a_later_request_a_row(spark, sf0001, trained, tmp_path):
+    models = published(spark, trained[0]).models
+    rows, log = tables.feature_rows(spark, sf0001), tables.prediction_log(spark, sf0001)
+    log = log.unionByName(rows.select("symbol").distinct(), allowMissingColumns=True)
+    now = scalar_timestamp(rows, F.max("event_timestamp"))
+    later = now + F.expr("interval 15 minutes")
+    counts = []
+    for as_of in (now, now, later):
+        served = serve_batch(rows, log, models, as_of, str(tmp_path / "out"))
+        counts.append((served.predictions.count(), spark.read.parquet(served.log_path).count()))
+    n = counts[0][0]
+    assert n > 0 and counts[1] == (n, n)
+    assert counts[2][1] == n + counts[2][0] and counts[2][0] > 0
+
+
+def test_ties_go_to_the_first_settings(spark):
+    rows = [("A", 0.1, 5, 50, 0.4), ("A", 0.1, 3, 100, 0.4), ("A", 0.01, 5, 100, 0.3), ("B", 0.1, 3, 50, 0.0), ("B", 0.01, 5, 50, 0.0)]
+    scores = spark.createDataFrame(rows, "symbol string, learning_rate double, max_depth int, n_estimators int, mean_f1 double")
+    chosen = {x["symbol"]: tuple(x)[1:4] for x in mark_chosen(scores).where("chosen").collect()}
+    assert chosen == {"A": (0.1, 3, 100), "B": (0.01, 5, 50)}
+
+
+def test_overlapping_split_sides_fail(spark):
+    rows = [("A", dt.datetime(2026, 1, x), side) for x, side in ((1, "train"), (2, "test"), (3, "train"))]
+    split = spark.createDataFrame(rows, "symbol string, event_timestamp timestamp, split string")
+    require_time_order(split.where("day(event_timestamp) < 3"))
+    with pytest.raises(ValueError, match="overlap"):
+        require_time_order(split)

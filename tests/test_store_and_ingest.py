@@ -140,8 +140,8 @@ def tables_schema():
 
 
 def test_training_fails_on_empty_store(spark):
-    from candlewick.plans.training_job import prepare
+    from candlewick.plans.training_job import split_rows
     from candlewick.schema import FEATURE_ROW_SCHEMA
 
     with pytest.raises(ValueError, match="no labelled rows"):
-        prepare(spark.createDataFrame([], FEATURE_ROW_SCHEMA))
+        split_rows(spark.createDataFrame([], FEATURE_ROW_SCHEMA))

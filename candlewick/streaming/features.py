@@ -1,10 +1,9 @@
 """Feature rows maintained as landed candles stream in.
 
-Each micro-batch appends its landed rows and recomputes the feature rows of the
-symbols it touched, from every row landed so far, with the batch job's operators.
-Labels therefore appear once 30 later complete rows exist. The daily context tables
-are computed beforehand (backward filling needs the whole history). A symbol's
-current rows are those of the last batch that touched it.
+Each series keeps its clean bars in streaming state (see :mod:`candlewick.streaming.bars`). A
+micro-batch yields the short stretches of bars that it affects, and the batch job's
+operators compute features and labels on those alone. The daily context tables are computed
+beforehand, since backward filling needs the whole history. A row's newest write counts.
 """
 
 from __future__ import annotations
@@ -15,17 +14,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.operators.candles import clean_candles
-from candlewick.operators.features import complete, compute_features
+from candlewick.functions.time import millis_to_timestamp
+from candlewick.operators.candles import has_missing_value, is_unfinished
+from candlewick.operators.features import RSI_SPAN, SERIES_KEYS, complete, compute_features, rsi_value
 from candlewick.operators.labels import with_labels
 from candlewick.plans.features_job import to_feature_rows
-from candlewick.streaming.common import read_batches, write_batch
+from candlewick.session import materialize
+from candlewick.streaming.bars import STRETCH, VALUES, SeriesBars
+from candlewick.streaming.common import latest_by, read_batches, write_batch
 
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+KEY = ["symbol", "event_timestamp"]
 
-def feature_rows_for(candles: DataFrame, sentiment: DataFrame, market: DataFrame, bar_interval: str = "15m") -> DataFrame:
-    """Stored-feature rows (complete, labelled where possible) from clean candles."""
-    feats = compute_features(candles, sentiment, market).where(F.col("bar_interval") == bar_interval)
-    return to_feature_rows(with_labels(complete(feats), ["symbol", "bar_interval"]))
+
+def affected_bars(snapshots: DataFrame, bar_interval: str = "15m") -> DataFrame:
+    """The stretches of each series that newly landed bars affect, as a stateful stream."""
+    good = snapshots.where(~has_missing_value(snapshots) & ~is_unfinished() & (F.col("bar_interval") == bar_interval))
+    bars = good.select(*SERIES_KEYS, "open_time", *VALUES, F.unix_micros("fetched_at").alias("fetched_us"), "seq", "snapshot_id")
+    return bars.groupBy(*SERIES_KEYS).transformWithStateInPandas(
+        SeriesBars(), outputStructType=STRETCH, outputMode="Update", timeMode="None"
+    )
+
+
+def feature_rows_for(stretches: DataFrame, sentiment: DataFrame, market: DataFrame) -> DataFrame:
+    """Feature rows of the affected bars; ``complete`` is false where a stored row has to go."""
+    average = stretches.select(*SERIES_KEYS, "open_time", "gain_avg", "loss_avg", "changed")
+    rsi = rsi_value(F.col("gain_avg"), F.col("loss_avg"), F.lit(RSI_SPAN))
+    rows = materialize(
+        compute_features(stretches.drop("gain_avg", "loss_avg", "changed"), sentiment, market)
+        .join(average, [*SERIES_KEYS, "open_time"])
+        # A stretch begins in the middle of a series, so its RSI comes from the carried averages.
+        .withColumn("rsi_14", F.when(F.col("rsi_14").isNotNull(), rsi))
+    )
+    labelled = with_labels(complete(rows), SERIES_KEYS)
+    kept = to_feature_rows(labelled.where("changed")).withColumn("complete", F.lit(True))
+    gone = rows.where("changed").select("symbol", millis_to_timestamp("open_time").alias("event_timestamp"))
+    gone = gone.join(kept, KEY, "left_anti").withColumn("complete", F.lit(False))
+    return kept.unionByName(gone, allowMissingColumns=True)
 
 
 def start(
@@ -36,24 +62,26 @@ def start(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    landed_dir = os.path.join(out_dir, "landed")
     rows_dir = os.path.join(out_dir, "feature_rows")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, landed_dir, batch_id)
-        touched = batch.select("symbol").distinct()
-        landed = read_batches(spark, landed_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        mine = landed.join(touched, "symbol", "left_semi")
-        write_batch(feature_rows_for(clean_candles(mine), sentiment, market), rows_dir, batch_id)
+        stretches = materialize(batch)
+        if not stretches.isEmpty():
+            write_batch(feature_rows_for(stretches, sentiment, market), rows_dir, batch_id)
 
-    writer = snapshots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
-    return writer.start()
+    spark = snapshots.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        writer = affected_bars(snapshots).writeStream.outputMode("update")
+        writer = writer.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def feature_rows_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per symbol, the rows written by the newest batch that recomputed it."""
+    """Per symbol and event time the newest write, without rows that are no longer complete."""
     rows = read_batches(spark, os.path.join(out_dir, "feature_rows"))
-    newest = rows.groupBy("symbol").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, ["symbol", "batch_id"], "left_semi").drop("batch_id")
+    return latest_by(rows, KEY, ["batch_id"]).where("complete").select(*[x for x in rows.columns if x not in ("complete", "batch_id")])

@@ -560,15 +560,19 @@ def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return served.predictions
 
 
+def monitoring_folder(spark: SparkSession, data_dir: str) -> str:
+    """The lasting folder of metric points and retrain requests of these tables."""
+    return os.path.join(work_root(spark), "monitoring", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
 def monitor_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift, live accuracy, model version and latency per symbol as metric points."""
+    """Drift, live accuracy, model version and latency per symbol, appended as metric points."""
     rows = tables.feature_rows(spark, data_dir)
     detected = materialize(drift.drift_summary(drift.ks_drift_by_feature(rows)))
-    cycle = monitor_job.monitor_cycle(
-        rows, tables.prediction_log(spark, data_dir), tables.metric_points(spark, data_dir), detected
+    cycle = materialize(
+        monitor_job.monitor_cycle(
+            rows, tables.prediction_log(spark, data_dir), tables.metric_points(spark, data_dir), detected
+        )
     )
-    work = new_folder(spark, "monitoring")
-    stored = cycle.cache()
-    monitor_job.drift_requests(stored, detected).write.mode("append").parquet(f"{work}/retrain_requests")
-    monitor_job.as_metric_points(stored).write.mode("append").parquet(f"{work}/metric_points")
-    return stored
+    monitor_job.publish(cycle, detected, monitoring_folder(spark, data_dir))
+    return cycle

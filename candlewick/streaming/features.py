@@ -21,10 +21,8 @@ from candlewick.operators.labels import with_labels
 from candlewick.plans.features_job import to_feature_rows
 from candlewick.session import materialize
 from candlewick.streaming.bars import STRETCH, VALUES, SeriesBars
-from candlewick.streaming.common import latest_by, read_batches, write_batch
+from candlewick.streaming.common import keyed_state, latest_by, read_batches, write_batch
 
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 KEY = ["symbol", "event_timestamp"]
 
 
@@ -69,16 +67,11 @@ def start(
         if not stretches.isEmpty():
             write_batch(feature_rows_for(stretches, sentiment, market), rows_dir, batch_id)
 
-    spark = snapshots.sparkSession
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
-    try:
+    with keyed_state(snapshots.sparkSession):
         writer = affected_bars(snapshots).writeStream.outputMode("update")
         writer = writer.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
         return writer.start()
-    finally:
-        spark.conf.set(STATE_STORE, before)
 
 
 def feature_rows_view(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -13,14 +13,17 @@ from tokenizers import Tokenizer
 
 from candlewick.llm.encoding import Words, latin_piece
 from candlewick.llm.groups import whole_groups
+from candlewick.llm.tables import save
 from candlewick.llm.texts import WORD_VALUES, segment_hashes, text_runs, word_starts
 
 #: Words are counted in 2^20 slots of their hashes, so corpus counts have a fixed size.
 SLOT_BITS = 20
 #: Text bytes in a shard of the index, which one task holds.
-SHARD_BYTES = 16 << 20
-#: Words in a larger share of all documents tell little about a document and aren't indexed.
-COMMON = 0.05
+SHARD_BYTES = 4 << 20
+#: Words in more than this share of a shard's documents have a row of weights for all of them.
+DENSE = 1 / 8
+#: Neighbours that are sorted at a time, best ones first.
+SORTED = 64
 #: The usual BM25 settings: saturation by term count, and weight of the document's length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
@@ -35,24 +38,62 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return both[new] >> SLOT_BITS, both[new] & ((1 << SLOT_BITS) - 1), np.diff(np.r_[new, len(both)])
 
 
-def word_statistics(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int, int, int]:
-    """Documents with each word slot, and the number of documents, words and bytes in all."""
+def word_statistics(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, int, int]:
+    """Documents with each word slot, and the number of documents and words in all."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((1 << SLOT_BITS) + 3, dtype=np.int64)
+        found = np.zeros((1 << SLOT_BITS) + 2, dtype=np.int64)
         for batch in batches:
             for _, data, offsets in text_runs(batch, text):
                 _, slots, counts = _terms(data, offsets)
-                found[:-3] += np.bincount(slots, minlength=1 << SLOT_BITS)
-                found[-3:] += len(offsets) - 1, counts.sum(), len(data)
+                found[:-2] += np.bincount(slots, minlength=1 << SLOT_BITS)
+                found[-2:] += len(offsets) - 1, counts.sum()
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], names=["slot", "n"])
 
     counts = docs.select(text).mapInArrow(counted, "slot bigint, n bigint")
     summed = counts.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros((1 << SLOT_BITS) + 3, dtype=np.int64)
+    total = np.zeros((1 << SLOT_BITS) + 2, dtype=np.int64)
     total[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    return total[:-3], *map(int, total[-3:])
+    return total[:-2], *map(int, total[-2:])
+
+
+def _routed(rows: DataFrame, documents: np.ndarray) -> DataFrame:
+    """Add ``shard``: documents that share their rarest repeated word lie together.
+
+    The words' documents are added up in the order of their slots and cut into shards. A
+    word with more text than a shard has its documents spread over several.
+    """
+    counts = rows.sparkSession.sparkContext.broadcast(np.where(documents > 1, documents, len(documents) << SLOT_BITS))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in text_runs(batch):
+                starts, first = word_starts(data, offsets)
+                slots = (segment_hashes(data, starts, WORD_VALUES) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                rarest = np.full(len(offsets) - 1, -1)
+                some = np.flatnonzero(np.diff(first))
+                if len(some):
+                    ranked = np.minimum.reduceat(counts.value[slots] << SLOT_BITS | slots, first[some])
+                    rarest[some] = ranked & ((1 << SLOT_BITS) - 1)
+                part = part.append_column("word", pa.array(rarest))
+                yield part.append_column("size", pa.array(np.diff(offsets) + 1))
+
+    fields = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in rows.schema)
+    routed = save(rows.mapInArrow(route, f"{fields}, word bigint, size bigint"), "routed-documents")
+    sizes = routed.groupBy("word").agg(F.sum("size").alias("size")).orderBy("word").toArrow()
+    size = sizes["size"].to_numpy()
+    places = pa.table(
+        {
+            "word": sizes["word"],
+            "first": pa.array((np.cumsum(size) - size) // SHARD_BYTES),
+            "parts": pa.array(-(-size // SHARD_BYTES)),
+        }
+    )
+    # At most one row for each slot.
+    places = F.broadcast(rows.sparkSession.createDataFrame(places))
+    part = F.pmod(F.xxhash64("id", "text"), "parts")
+    return routed.join(places, "word").select("id", "text", (F.col("first") + part).alias("shard"))
 
 
 def pack(
@@ -67,7 +108,8 @@ def pack(
 
     A document is its text's ids from the tokenizer in the file ``path`` (readable on every
     worker) and ``end_id``; a null text counts as empty. Documents are dealt to shards of
-    bounded size by a hash of their key. In a shard, the first unused document seeds a
+    bounded size by the rarest word that they share with another document, so related ones
+    meet however large the corpus is. In a shard, the first unused document seeds a
     window; an inverted index scores all others by BM25, with word counts over the whole
     corpus, and the best unused ones follow until the window is full. A document that
     doesn't fit is cut, and its rest seeds the next window, so only the last window of a
@@ -80,10 +122,8 @@ def pack(
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    documents, total, words, size = word_statistics(rows)
-    shards = max(1, -(-size // SHARD_BYTES))
+    documents, total, words = word_statistics(rows)
     rarity = np.log(1 + (total - documents + 0.5) / (documents + 0.5)).astype(np.float32)
-    rarity[documents > max(2, COMMON * total)] = 0
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
     average = max(1.0, words / max(1, total))
 
@@ -110,7 +150,7 @@ def pack(
     names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kinds = [id_type, "bigint", "bigint", "binary", "bigint", "bigint", "bigint"]
     return (
-        rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+        _routed(rows, documents)
         .repartition("shard")
         .sortWithinPartitions("shard", "id", F.xxhash64("text"))
         .mapInArrow(packed, ", ".join(f"{x} {kind}" for x, kind in zip(names, kinds, strict=True)))
@@ -157,20 +197,28 @@ class Index:
         self.parts = []
         terms = np.unique(slots, return_inverse=True)[1]
         first = np.searchsorted(owner, np.arange(self.documents + 1))
+        sizes = np.bincount(terms)
+        common = np.flatnonzero(sizes > DENSE * self.documents)
+        row = np.full(len(sizes), -1)
+        row[common] = np.arange(len(common))
+        dense = np.zeros((len(common), self.documents), dtype=np.float32)
+        told = row[terms] >= 0
+        dense[row[terms[told]], owner[told]] = weight[told]
         order = np.argsort(terms, kind="stable")
         posted, weights = owner[order], weight[order]
-        begins = np.r_[0, np.cumsum(np.bincount(terms))] if len(terms) else np.zeros(1, dtype=np.int64)
+        begins = np.r_[0, np.cumsum(sizes)]
 
-        def ranked(document: int) -> np.ndarray:
+        def ranked(document: int) -> Iterator[int]:
             own = terms[first[document] : first[document + 1]]
-            low, size = begins[own], begins[own + 1] - begins[own]
-            own, low, size = own[size > 1], low[size > 1], size[size > 1]
-            if not len(own):
-                return own
-            place = np.arange(size.sum()) + np.repeat(low - np.r_[0, np.cumsum(size)[:-1]], size)
-            score = np.bincount(posted[place], weights=weights[place], minlength=self.documents)
+            score = dense[row[own[row[own] >= 0]]].sum(axis=0, dtype=np.float64)
+            rare = own[(row[own] < 0) & (sizes[own] > 1)]
+            low, size = begins[rare], sizes[rare]
+            place = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+            score += np.bincount(posted[place], weights=weights[place], minlength=self.documents)
             near = np.flatnonzero(score)
-            return near[np.argsort(-score[near], kind="stable")]
+            least = -np.partition(-score[near], SORTED)[SORTED] if len(near) > SORTED else 0
+            for some in (near[score[near] > least], near[score[near] <= least]):
+                yield from some[np.argsort(-score[some], kind="stable")].tolist()
 
         return ranked
 
@@ -191,7 +239,7 @@ def fill(sizes: list[int], ranked, length: int) -> Iterator[tuple[int, int, int,
             if offset == length:
                 window, offset, near = window + 1, 0, None
         if near is None:  # this document's rest, or the document itself, seeds the window
-            near = iter(ranked(document).tolist()) if offset else iter(())
+            near = ranked(document) if offset else iter(())
         following = next((x for x in near if not used[x]), None)
         if following is None:
             following = next((x for x in unseen if not used[x]), None)

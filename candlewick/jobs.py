@@ -25,6 +25,7 @@ from candlewick.operators.monitoring import with_time
 from candlewick.plans import monitor_job, serving_job, training_job
 from candlewick.plans.features_job import MarketInputs, complete_features, features_for
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
+from candlewick.plans.history_job import complete_history, filled_snapshot
 from candlewick.plans.outcomes_job import backfill_outcomes
 from candlewick.plans.store_job import write_snapshot
 from candlewick.session import materialize, new_folder, work_root
@@ -171,6 +172,19 @@ def plan_ingest_requests(
     )
 
 
+def backfill_history(spark: SparkSession, data_dir: str, as_of: str = "2026-03-30T00:00:00Z") -> DataFrame:
+    """Every 15-minute slot of the last 90 days, gaps in the stored bars filled from history pages.
+
+    The filled bars are landed as a new snapshot, and the pages that gave no bars are listed.
+    """
+    end = F.lit(as_of).cast("timestamp")
+    found = complete_history(tables.candle_snapshots(spark, data_dir), tables.price_responses(spark, data_dir), end)
+    series = materialize(found.series)
+    filled_snapshot(series, end).write.parquet(new_folder(spark, "history-snapshot"))
+    found.unusable.write.parquet(new_folder(spark, "unusable-pages"))
+    return series
+
+
 # ---------------------------------------------------------------- feature store
 
 
@@ -504,6 +518,15 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promotion_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each promoted model against the one it displaced, on the rows of the time it served."""
+    return backtest.promotion_payoff(
+        tables.model_files(spark, data_dir),
+        tables.training_runs(spark, data_dir),
+        store.training_set(tables.feature_rows(spark, data_dir)),
+    )
+
+
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each saved model back and count bad scores on its holdout plus a row of zeros."""
     test = training_job.split_rows(tables.feature_rows(spark, data_dir)).where("split = 'test'")

@@ -53,3 +53,55 @@ def backtest_saved_models(model_files: DataFrame, runs: DataFrame, holdout: Data
         )
     )
 
+
+def promotion_payoff(model_files: DataFrame, runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each promoted model against the one it displaced, on the rows of the time it served.
+
+    A promoted run serves from its creation to its symbol's next promotion. ``f1`` and
+    ``previous_f1`` are null without rows or without a usable file, and so is ``paid_off``, which
+    tells whether the promoted model did better. ``rows`` has labels and all features.
+    """
+    order = Window.partitionBy("model_scope").orderBy("created_at", "run_id")
+    terms = materialize(
+        promotion_decisions(runs)
+        .where("decision = 'promoted'")
+        .select(
+            "run_id",
+            F.col("model_scope").alias("symbol"),
+            F.col("created_at").alias("served_from"),
+            F.lead("created_at").over(order).alias("served_until"),
+            F.lag("run_id").over(order).alias("previous_run_id"),
+        )
+    )
+    # A symbol has few promotions, and its terms don't overlap: a row falls into one at most.
+    served = materialize(
+        rows.join(terms.select("symbol", "run_id", "served_from", "served_until"), "symbol")
+        .where("event_timestamp >= served_from and (served_until is null or event_timestamp < served_until)")
+        .select(F.col("run_id").alias("symbol"), "label", *FEATURES)
+    )
+    pairs = terms.select("run_id", F.explode(F.create_map(F.lit(True), "run_id", F.lit(False), "previous_run_id")).alias("own", "model"))
+    files = model_files.select(F.col("run_id").alias("model"), "base_margin", "nodes")
+    models = pairs.join(files, "model").select(F.col("run_id").alias("symbol"), "own", "base_margin", "nodes")
+    actual = F.when(F.col("label") == 1, CLASS_NAMES[1]).otherwise(CLASS_NAMES[0])
+    scores = classification_metrics(
+        score_with_trees(served, models), ["symbol", "own"], F.col("predicted_class"), actual, CLASS_NAMES[1]
+    )
+    both = scores.groupBy(F.col("symbol").alias("run_id")).agg(
+        F.max(F.when(F.col("own"), F.col("f1"))).alias("f1"), F.max(F.when(~F.col("own"), F.col("f1"))).alias("previous_f1")
+    )
+    sizes = served.groupBy(F.col("symbol").alias("run_id")).agg(F.count("*").alias("n_rows"))
+    return (
+        terms.join(sizes, "run_id", "left")
+        .join(both, "run_id", "left")
+        .select(
+            "run_id",
+            "symbol",
+            "served_from",
+            "served_until",
+            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+            "f1",
+            "previous_run_id",
+            "previous_f1",
+            (F.col("f1") > F.col("previous_f1")).alias("paid_off"),
+        )
+    )

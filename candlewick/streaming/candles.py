@@ -43,7 +43,12 @@ def candles_view(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def batch_candles(responses: DataFrame) -> DataFrame:
     """The same result in batch: accepted, finished, newest fetch per bar."""
-    rows = accepted_candles(classify_responses(responses)).where(~is_unfinished())
+    return finished_candles(classify_responses(responses))
+
+
+def finished_candles(classified: DataFrame) -> DataFrame:
+    """Each finished bar of the accepted responses once, the newest fetch winning."""
+    rows = accepted_candles(classified).where(~is_unfinished())
     return latest_by(rows, KEY, ["fetched_at", "snapshot_id"]).select(
         *KEY, "source", "open", "high", "low", "close", "volume", "snapshot_id", "fetched_at"
     )

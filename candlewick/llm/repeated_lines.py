@@ -23,10 +23,11 @@ def remove_repeated_lines(
     Returns the rows with all their columns, the text without its repeated lines, and
     ``removed_lines`` (array<int>, positions from 0 in the original text, empty if none).
 
-    Lines are split at line feeds and compared as they are. A window of blank lines is not
-    repeated text. A null text stays null; texts with fewer lines than a window, and rows
-    with a null key, stay whole. Rows that share a key count as one document. Column names
-    that begin with two underscores are reserved.
+    Lines are split at line feeds and compared as they are. A window of blank lines, whatever
+    white space they hold, is not repeated text. A later window that overlaps the first place in
+    the same text stays, too, so the first occurrence is always whole. A null text stays null; texts with fewer lines than a window, and rows
+    with a null key, stay whole. Rows that share a key count as one document. An input column
+    named ``removed_lines`` is replaced; names that begin with two underscores are reserved.
     """
     lines = F.split(F.col(text), "\n", -1)
 
@@ -36,7 +37,7 @@ def remove_repeated_lines(
     windows = F.transform(
         F.sequence(F.lit(0), F.size("lines") - window),
         lambda i: F.when(
-            F.exists(here(i), lambda line: F.trim(line) != ""),
+            F.exists(here(i), lambda line: line.rlike(r"\S")),
             F.struct(F.xxhash64(here(i)).alias("one"), F.hash(here(i)).alias("two")),
         ),
     )
@@ -55,7 +56,7 @@ def remove_repeated_lines(
         .select("one", "two", "first"),
         "repeated-windows",
     )
-    later = placed.join(first, ["one", "two"]).where(F.struct("id", "at") != F.col("first"))
+    later = placed.join(first, ["one", "two"]).where((F.col("id") != F.col("first.id")) | (F.col("at") >= F.col("first.at") + window))
     marked = later.groupBy(F.col("id").alias("__id")).agg(
         F.array_distinct(
             F.flatten(

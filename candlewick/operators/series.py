@@ -22,6 +22,8 @@ from candlewick.session import materialize
 
 # Rows per bucket in the first numbering pass: one UTC day of the bar's time.
 DAY_MS = 86_400_000
+# Rows in a range of a running sum.
+RANGE_ROWS = 500_000
 
 
 def number_rows(
@@ -81,32 +83,21 @@ def chunk_with_halo(
     )
 
 
-def running_sums(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    cols: list[str],
-    n_buckets: int = 64,
-    checkpoint: bool = True,
-) -> DataFrame:
+def running_sums(df: DataFrame, keys: list[str], order: str, cols: list[str], range_rows: int = RANGE_ROWS) -> DataFrame:
     """Running sums of ``cols`` per group in ``order``, without a window over a group.
 
-    ``df`` holds one row per ``(keys, order)``. Approximate quantiles cut each group
-    into ``n_buckets`` value ranges (equal values share a bucket); the bucket totals
-    get a running sum over the few buckets, and a window inside each bucket adds its
-    own running sum. Adds ``cum_<col>`` (sum over rows with ``order`` up to this one)
-    and ``total_<col>`` (the group's total). The input feeds three passes, so with
-    ``checkpoint`` it is computed once and read back from the work folder.
+    ``df`` holds one row per ``(keys, order)``. All rows are cut into ranges of about
+    ``range_rows`` in the order of group and value, so more data makes more ranges and not
+    longer ones. The ranges' totals get a running sum, and a window inside each range adds its
+    own. Adds ``cum_<col>`` (sum over rows with ``order`` up to this one) and ``total_<col>``
+    (the group's total). The ranges are written before they are used: a second pass could
+    draw other borders.
     """
-    if checkpoint:
-        df = materialize(df)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
+    df = materialize(df)
+    ranges = max(1, -(-df.count() // range_rows))
     # Keys are joined as one struct, in which nulls are equal.
-    df_keyed = df.withColumn("_key", F.struct(*keys))
-    bounds = df_keyed.groupBy("_key").agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
-    tagged = df_keyed.join(bounds, "_key").withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
-    ).drop("_bounds")
+    tagged = df.repartitionByRange(ranges, *keys, order).select("*", F.struct(*keys).alias("_key"), F.spark_partition_id().alias("_b"))
+    tagged = materialize(tagged)
     sums = tagged.groupBy("_key", "_b").agg(*[F.sum(c).alias(c) for c in cols])
     before = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("_key")

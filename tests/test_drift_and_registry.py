@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+from fractions import Fraction
 
 import pytest
 
@@ -41,6 +42,23 @@ def test_small_pvalue_by_enumeration():
         assert ks_pvalue(k, n1, n2) == pytest.approx(share, abs=1e-12)
 
 
+def test_tiny_pvalues_match_exact_fractions():
+    def leaving(k: int, n1: int, n2: int) -> Fraction:
+        """One minus the share of lattice paths inside the band, in whole numbers."""
+        row = [1] + [0] * n2
+        for i in range(n1 + 1):
+            for j in range(n2 + 1):
+                before = row[j - 1] if j else 0
+                row[j] = row[j] + before if abs(i * n2 - j * n1) < k else 0
+        return 1 - Fraction(row[n2], math.comb(n1 + n2, n1))
+
+    for n1, n2 in ((40, 40), (33, 70), (60, 500)):
+        for d in (0.3, 0.6, 0.8, 0.95):
+            exact = leaving(int(d * n1 * n2), n1, n2)
+            assert ks_pvalue(int(d * n1 * n2), n1, n2) == pytest.approx(float(exact), rel=1e-9)
+    assert 0 < ks_pvalue(int(0.95 * 60 * 500), 60, 500) < 1e-40
+
+
 def test_large_samples_within_tolerance_of_exact():
     from candlewick.functions.ks import _exact_pvalue
 

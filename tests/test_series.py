@@ -1,4 +1,4 @@
-"""Two-pass numbering and bucketed running sums against plain pandas."""
+"""Two-pass numbering and ranged running sums against plain pandas."""
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ def test_running_sums_match_cumsum_with_ties(spark):
         for v in np.unique(vals):
             rows.append((g, float(v), int((vals == v).sum()), int(rng.integers(0, 3))))
     df = spark.createDataFrame(rows, "g string, v double, a long, b long")
-    got = running_sums(df, ["g"], "v", ["a", "b"], n_buckets=16).toPandas().sort_values(["g", "v"])
+    got = running_sums(df, ["g"], "v", ["a", "b"], range_rows=100).toPandas().sort_values(["g", "v"])
     exp = pd.DataFrame(rows, columns=["g", "v", "a", "b"]).sort_values(["g", "v"])
     exp["cum_a"] = exp.groupby("g").a.cumsum()
     exp["cum_b"] = exp.groupby("g").b.cumsum()

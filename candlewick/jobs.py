@@ -527,6 +527,11 @@ def promotion_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retraining replayed over the stored history, each week predicted from before it."""
+    return backtest.walk_forward_backtest(store.training_set(tables.feature_rows(spark, data_dir)))
+
+
 def validate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each saved model back and count bad scores on its holdout plus a row of zeros."""
     test = training_job.split_rows(tables.feature_rows(spark, data_dir)).where("split = 'test'")

@@ -1,4 +1,4 @@
-"""Comparing saved models on the same rows."""
+"""Comparing models on the same rows, and retraining replayed over the history."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.evaluation import classification_metrics, roc_auc
+from candlewick.operators.labels import HORIZON_ROWS
 from candlewick.operators.registry import current_champion, promotion_decisions
+from candlewick.operators.series import number_rows
+from candlewick.operators.splits import class_weights, day_bucket
+from candlewick.operators.training import WHOLE, fit_classifier
 from candlewick.operators.trees import score_with_trees
 from candlewick.schema import CLASS_NAMES, FEATURES
 from candlewick.session import materialize
@@ -105,3 +109,48 @@ def promotion_payoff(model_files: DataFrame, runs: DataFrame, rows: DataFrame) -
             (F.col("f1") > F.col("previous_f1")).alias("paid_off"),
         )
     )
+
+
+def walk_forward_backtest(rows: DataFrame, unknown: int = HORIZON_ROWS) -> DataFrame:
+    """Each week of each symbol, predicted by a model trained on what was known before it.
+
+    A week (from Monday, UTC) is tested whole. Its model learns from all earlier rows but the newest
+    ``unknown``, whose labels come from rows of that week. The models of all weeks and
+    symbols are one training run. Weeks whose train rows have a single label are left out.
+    ``rows`` has labels and all features.
+    """
+    week = F.to_date(F.date_trunc("week", "event_timestamp")).alias("week_start")
+    numbered = number_rows(rows, ["symbol"], "event_timestamp", day_bucket("event_timestamp"))
+    numbered = materialize(numbered.select("symbol", week, "pos", "label", *FEATURES))
+    weeks = materialize(
+        numbered.groupBy("symbol", "week_start")
+        .agg((F.min("pos") - unknown).alias("n_train"))
+        .withColumn("model", F.concat_ws(" ", "week_start", "symbol"))
+    )
+    train = numbered.drop("week_start").join(weeks.where("n_train > 0"), "symbol").where("pos < n_train")
+    sizes = materialize(class_weights(train, ["model"]).where("n_pos > 0 and n_neg > 0"))
+    learned = train.join(sizes.select("model", "pos_weight"), "model").select(
+        F.col("model").alias("symbol"),
+        *FEATURES,
+        "label",
+        F.when(F.col("label") == 1, F.col("pos_weight")).otherwise(1.0).alias("weight"),
+        F.lit(2**WHOLE).alias("fits_in"),
+        F.lit(0).alias("checked_in"),
+    )
+    models = fit_classifier(materialize(learned))
+    tested = numbered.join(weeks, ["symbol", "week_start"]).select(F.col("model").alias("symbol"), "label", *FEATURES)
+    actual = F.when(F.col("label") == 1, CLASS_NAMES[1]).otherwise(CLASS_NAMES[0])
+    found = classification_metrics(
+        score_with_trees(tested, models), ["symbol"], F.col("predicted_class"), actual, CLASS_NAMES[1]
+    ).withColumnRenamed("symbol", "model")
+    return weeks.join(found, "model").select(
+        "symbol",
+        "week_start",
+        F.col("n_train").cast("long").alias("n_train"),
+        F.col("n").alias("n_test"),
+        "tp",
+        "fp",
+        "fn",
+        (F.col("n") - F.col("tp") - F.col("fp") - F.col("fn")).alias("tn"),
+        "f1",
+    )

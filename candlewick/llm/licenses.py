@@ -52,6 +52,10 @@ SENTENCES = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions "
         "and the following disclaimer in the documentation and or other materials provided with the distribution"
     ),
+    "bsd-names": (
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission"
+    ),
     "cc-by-notice": "licensed under cc by 4 0",
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
@@ -67,6 +71,7 @@ RULES = (
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
     ("BSD-2-Clause", ("bsd-terms", "bsd-source", "bsd-binary")),
+    ("BSD-3-Clause", ("bsd-terms", "bsd-source", "bsd-binary", "bsd-names")),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
@@ -88,7 +93,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     (array<struct<position, sentence>>): the known sentences in text order. Sentences end
     at an empty line, or at a full stop or other end sign before white space, so a
     sentence may run over several lines; each line is also read by itself. A rule applies when its sentences follow one another in the
-    text with no other known sentence between them. Null and empty texts have no licences.
+    text with no other known sentence between them, unless they begin a longer rule that applies
+    there. Null and empty texts have no licences.
     """
     known = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
     sentences = F.split(F.col(text), "(?<=[.!?])\\s+|\\n\\s*\\n")
@@ -105,7 +111,15 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     empty = F.array().cast("array<struct<position:int,sentence:string>>")
     seen = docs.select(key, F.when(F.col(text).rlike(CUES), found).otherwise(empty).alias("sentences"))
     names = F.concat(F.lit(" "), F.array_join(F.col("sentences.sentence"), " "), F.lit(" "))
-    stated = [F.when(F.contains(names, F.lit(f" {' '.join(rule)} ")), F.lit(name)) for name, rule in RULES]
+
+    def applies(rule: tuple[str, ...]) -> Column:
+        left = names
+        for _, longer in RULES:
+            if len(longer) > len(rule) and longer[: len(rule)] == rule:
+                left = F.replace(left, F.lit(f" {' '.join(longer)} "), F.lit(" | "))
+        return F.contains(left, F.lit(f" {' '.join(rule)} "))
+
+    stated = [F.when(applies(rule), F.lit(name)) for name, rule in RULES]
     return seen.select(
         key, F.array_sort(F.array_distinct(F.array_compact(F.array(*stated)))).alias("licenses"), "sentences"
     )

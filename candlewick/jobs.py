@@ -23,6 +23,7 @@ from candlewick.operators.features import price_features
 from candlewick.operators.labels import label_volatility as label_rows
 from candlewick.operators.monitoring import with_time
 from candlewick.plans import monitor_job, serving_job, training_job
+from candlewick.plans.feature_store import read_features, upsert_features
 from candlewick.plans.features_job import MarketInputs, complete_features, features_for
 from candlewick.plans.features_job import feature_table, split_feature_sets, write_feature_table
 from candlewick.plans.history_job import complete_history, filled_snapshot
@@ -207,6 +208,22 @@ def compact_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def upsert_feature_store(
+    spark: SparkSession, data_dir: str, cutoff: str = "2026-03-01T00:00:00Z"
+) -> DataFrame:
+    """Build a feature store from the rows written up to ``cutoff``, then merge in all later writes.
+
+    The second step rewrites only the dates that later writes fall on; the result equals
+    compacting all rows at once.
+    """
+    rows = tables.feature_rows(spark, data_dir)
+    late = F.coalesce(F.col("created_timestamp") > F.lit(cutoff).cast("timestamp"), F.lit(False))
+    path = new_folder(spark, "feature-store")
+    upsert_features(rows.where(~late), path)
+    upsert_features(rows.where(late), path)
+    return read_features(spark, path)
+
+
 def materialize_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest feature row, written as a new snapshot and checked."""
     snap = store.materialize_online_features(tables.feature_rows(spark, data_dir))

@@ -36,6 +36,35 @@ SENTENCES = {
         "general public license as published by the free software foundation either version 3 of the license "
         "or at your option any later version"
     ),
+    "gpl2-notice": "this work is licensed under the gnu general public license version 2",
+    "gpl2-only": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "general public license version 2 as published by the free software foundation"
+    ),
+    "gpl2-free": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "general public license as published by the free software foundation either version 2 of the license "
+        "or at your option any later version"
+    ),
+    "agpl3-free": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "affero general public license as published by the free software foundation either version 3 of the "
+        "license or at your option any later version"
+    ),
+    "lgpl21-free": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+        "lesser general public license as published by the free software foundation either version 2 1 of the "
+        "license or at your option any later version"
+    ),
+    "lgpl3-free": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+        "lesser general public license as published by the free software foundation either version 3 of the "
+        "license or at your option any later version"
+    ),
+    "lgpl-hope": (
+        "this library is distributed in the hope that it will be useful but without any warranty without "
+        "even the implied warranty of merchantability or fitness for a particular purpose"
+    ),
     "gpl-hope": (
         "this program is distributed in the hope that it will be useful but without any warranty without "
         "even the implied warranty of merchantability or fitness for a particular purpose"
@@ -56,6 +85,25 @@ SENTENCES = {
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
         "promote products derived from this software without specific prior written permission"
     ),
+    # The full stop of "v. 2.0" ends this sentence.
+    "mpl2-form": "this source code form is subject to the terms of the mozilla public license v",
+    "isc-grant": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+        "hereby granted provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc-older-grant": (
+        "permission to use copy modify and distribute this software for any purpose with or without fee is "
+        "hereby granted provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "0bsd-grant": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+        "hereby granted"
+    ),
+    "zlib-grant": (
+        "permission is granted to anyone to use this software for any purpose including commercial applications "
+        "and to alter it and redistribute it freely subject to the following restrictions"
+    ),
+    "unlicense-free": "this is free and unencumbered software released into the public domain",
     "cc-by-notice": "licensed under cc by 4 0",
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
@@ -68,8 +116,20 @@ RULES = (
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-keep")),
+    ("GPL-2.0-only", ("gpl2-notice",)),
+    ("GPL-2.0-only", ("gpl2-only",)),
+    ("GPL-2.0-or-later", ("gpl2-free", "gpl-hope")),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-hope")),
+    ("AGPL-3.0-or-later", ("agpl3-free", "gpl-hope")),
+    ("LGPL-2.1-or-later", ("lgpl21-free", "lgpl-hope")),
+    ("LGPL-3.0-or-later", ("lgpl3-free", "lgpl-hope")),
+    ("MPL-2.0", ("mpl2-form",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-older-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("Unlicense", ("unlicense-free",)),
     ("BSD-2-Clause", ("bsd-terms", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-terms", "bsd-source", "bsd-binary", "bsd-names")),
     ("CC-BY-4.0", ("cc-by-notice",)),
@@ -78,7 +138,11 @@ RULES = (
 )
 
 #: Each known sentence has one of these; other texts needn't be cut into sentences.
-CUES = "(?i)licen|copyright|redistribut|without any warranty"
+CUES = "(?i)licen|copyright|redistribut|without any warranty|permission to use|public domain"
+
+_ID = "[A-Za-z0-9](?:[\\w.-]*\\w)?\\+?"
+#: A tag line's licence expression: identifiers in brackets or not, joined by AND, OR and WITH.
+TAG = f"SPDX-License-Identifier:[ \\t]*(\\(*{_ID}\\)*(?:[ \\t]+(?:AND|OR|WITH)[ \\t]+\\(*{_ID}\\)*)*)"
 
 
 def normal(sentence: Column) -> Column:
@@ -86,6 +150,20 @@ def normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
 
 
+def tagged(text: Column) -> Column:
+    """The licences named in a text's SPDX tags, without exceptions, under their present names."""
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(TAG), F.lit(1)), " AND ")
+    licences = F.regexp_replace(expressions, f"WITH[ \\t]+{_ID}", "")
+    names = F.filter(F.regexp_extract_all(licences, F.lit(_ID), F.lit(0)), lambda x: ~x.isin("AND", "OR"))
+    # The GNU licences once had names without "only", and a plus for "or later".
+    return F.transform(
+        names,
+        lambda x: F.regexp_replace(
+            F.regexp_replace(x, "^([AL]?GPL-[\\d.]+)$", "$1-only"), "^([AL]?GPL-[\\d.]+)\\+$", "$1-or-later"
+        ),
+    )
+
+
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Licences that each document states.
 
@@ -94,7 +172,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     at an empty line, or at a full stop or other end sign before white space, so a
     sentence may run over several lines; each line is also read by itself. A rule applies when its sentences follow one another in the
     text with no other known sentence between them, unless they begin a longer rule that applies
-    there. Null and empty texts have no licences.
+    there. Licences named in SPDX tags are added. Null and empty texts have no licences.
     """
     known = F.create_map(*[F.lit(x) for name, words in SENTENCES.items() for x in (words, name)])
     sentences = F.split(F.col(text), "(?<=[.!?])\\s+|\\n\\s*\\n")
@@ -109,7 +187,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     found = F.flatten(F.transform(sentences, recognised))
     empty = F.array().cast("array<struct<position:int,sentence:string>>")
-    seen = docs.select(key, F.when(F.col(text).rlike(CUES), found).otherwise(empty).alias("sentences"))
+    cue = F.col(text).rlike(CUES)
+    tags = F.when(cue, tagged(F.col(text))).otherwise(F.array().cast("array<string>"))
+    seen = docs.select(key, F.when(cue, found).otherwise(empty).alias("sentences"), tags.alias("tags"))
     names = F.concat(F.lit(" "), F.array_join(F.col("sentences.sentence"), " "), F.lit(" "))
 
     def applies(rule: tuple[str, ...]) -> Column:
@@ -121,5 +201,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     stated = [F.when(applies(rule), F.lit(name)) for name, rule in RULES]
     return seen.select(
-        key, F.array_sort(F.array_distinct(F.array_compact(F.array(*stated)))).alias("licenses"), "sentences"
+        key,
+        F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*stated)), "tags"))).alias("licenses"),
+        "sentences",
     )

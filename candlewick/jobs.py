@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.time import scalar_timestamp
 from candlewick.operators import backtest
 from candlewick.operators import candles as candle_ops
-from candlewick.operators import drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training, trees
+from candlewick.operators import as_known, drift, evaluation, monitoring, outcomes, registry, scoring, splits, store, training, trees
 from candlewick.operators.context import candle_dates, daily_sentiment as fill_sentiment
 from candlewick.operators.context import market_context
 from candlewick.operators.features import price_features
@@ -111,6 +111,13 @@ def compute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_for(_market_inputs(spark, data_dir))
 
 
+def features_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every 15-minute bar from only what had been fetched when it first arrived."""
+    inputs = _market_inputs(spark, data_dir)
+    current = features_for(inputs, bar_interval="15m")
+    return as_known.features_as_known(inputs.snapshots, inputs.index_responses, inputs.coin_responses, current)
+
+
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI(14) per clean candle from exponential averages of gains and losses."""
     candles = candle_ops.clean_candles(tables.candle_snapshots(spark, data_dir))

@@ -16,15 +16,12 @@ MOOD_SCHEMA = "struct<data: array<struct<timestamp: string, value: string>>>"
 MARKET_CHART_SCHEMA = "struct<market_caps: array<array<double>>>"
 
 
-def parse_sentiment(index_responses: DataFrame) -> DataFrame:
-    """One mood-index value per UTC date.
+def mood_entries(index_responses: DataFrame) -> DataFrame:
+    """Every usable entry of the mood-index responses, with its place in its response.
 
-    Within a response the first usable entry of a date wins; across responses the
-    newest response holding the date wins (greatest ``fetched_at``, then
-    ``response_id``). Entries with a missing or non-numeric timestamp or value are
-    ignored. One aggregate, keyed by date, with a partial pre-aggregation per task.
+    Entries with a missing or non-numeric timestamp or value are ignored.
     """
-    entries = (
+    return (
         index_responses.where((F.col("endpoint") == "mood_index") & (F.col("http_status") == 200))
         .select(
             "response_id",
@@ -41,7 +38,16 @@ def parse_sentiment(index_responses: DataFrame) -> DataFrame:
         .where(F.col("epoch_s").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
         .withColumn("date", F.to_date(F.timestamp_seconds("epoch_s")))
     )
-    best = entries.groupBy("date").agg(
+
+
+def parse_sentiment(index_responses: DataFrame) -> DataFrame:
+    """One mood-index value per UTC date.
+
+    Within a response the first usable entry of a date wins; across responses the
+    newest response holding the date wins (greatest ``fetched_at``, then
+    ``response_id``). One aggregate, keyed by date, with a partial pre-aggregation per task.
+    """
+    best = mood_entries(index_responses).groupBy("date").agg(
         F.max_by(
             F.struct("value", "response_id"),
             F.struct("fetched_at", "response_id", (-F.col("pos")).alias("first")),

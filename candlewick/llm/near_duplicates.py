@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.groups import components, in_blocks, roots, whole_groups
+from candlewick.llm.groups import group_components, known_places, new_links, whole_groups
 from candlewick.llm.shingles import shingle_sets, signature
 from candlewick.llm.tables import save
 from candlewick.llm.texts import lists, mix, text_runs
@@ -37,8 +37,9 @@ def near_duplicates(
 
     Documents with equal sets form a class with one representative. Representatives that
     share a band of their MinHash signatures are compared by signature, in blocks of
-    bounded size; those estimated to be near form loose clusters; inside a cluster the full
-    sets decide. Each set is moved only with its cluster, however many bands it shares.
+    bounded size, first with a few pivots of their group; those estimated to be near form
+    loose clusters; inside a cluster the full sets decide. Each set is moved only with its
+    cluster, however many bands it shares.
 
     Null and empty texts, and texts of blanks, have empty sets and are linked with nothing.
     Rows that share a key count as one document. A null key is kept, in no component.
@@ -71,11 +72,10 @@ def near_duplicates(
     copies = full.join(classes, equal).where("id <> a").select("a", F.col("id").alias("b"))
     copies = save(copies.distinct(), "copies")
     single = full.join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-    clusters = components(_loose_links(single, id_type, percent))
+    clusters = _loose_clusters(single, percent)
 
     members = save(clusters.select("id", F.col("component").alias("cluster")), "clusters")
-    links = _confirmed(rows.join(members, "id"), id_type, words, percent)
-    groups = components(links).withColumnRenamed("id", "a")
+    groups = _confirmed(rows.join(members, "id"), id_type, words, percent).withColumnRenamed("id", "a")
     found = F.coalesce("component", "a", "id")
     return (
         signs.select("id", "n_shingles")
@@ -119,8 +119,8 @@ def _signatures(ids: pa.Array, sets: Iterator[np.ndarray]) -> pa.RecordBatch:
     )
 
 
-def _loose_links(signs: DataFrame, id_type: str, percent: int) -> DataFrame:
-    """Links that join all representatives which share a band and look near by their sketches."""
+def _loose_clusters(signs: DataFrame, percent: int) -> DataFrame:
+    """Components of the representatives which share a band and look near by their sketches."""
     banded = signs.select("id", F.explode("bands").alias("band"))
     shared = save(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1").drop("size"), "bands")
     members = save(banded.join(shared, "band").select("id", "band"), "band-members")
@@ -131,6 +131,7 @@ def _loose_links(signs: DataFrame, id_type: str, percent: int) -> DataFrame:
             sizes = batch.column("n_shingles").to_numpy()
             joined = b"".join(batch.column("sketch").to_pylist())
             sketches = np.frombuffer(joined, dtype=np.uint8).reshape(-1, COORDINATES)
+            known = known_places(batch)
             top = np.arange(len(sizes))
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 size, sketch = sizes[low:high], sketches[low:high]
@@ -139,15 +140,15 @@ def _loose_links(signs: DataFrame, id_type: str, percent: int) -> DataFrame:
                     fits = 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
                     return fits & ((sketch == sketch[i]).sum(axis=1) >= least)
 
-                top[low:high] = low + roots(high - low, linked)
+                top[low:high] = low + new_links(high - low, linked, None if known is None else known[low:high])
             yield _links(batch.column("id"), top)
 
     sketches = signs.select("id", "n_shingles", "sketch")
-    return in_blocks(members, "band", sketches, "id", 500).mapInArrow(close, f"a {id_type}, b {id_type}")
+    return group_components(members, "band", sketches, "id", close, 500)
 
 
 def _confirmed(members: DataFrame, id_type: str, words: int, percent: int) -> DataFrame:
-    """Links inside clusters by the full sets: enough of them to join all that belong together."""
+    """Components inside clusters by the full sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,6 +162,7 @@ def _confirmed(members: DataFrame, id_type: str, words: int, percent: int) -> Da
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, "block"):
             packed = batch.column("shingles").to_pylist()
+            known = known_places(batch)
             top = np.arange(len(packed))
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 sizes = np.array([len(x) // 8 for x in packed[low:high]])
@@ -176,14 +178,12 @@ def _confirmed(members: DataFrame, id_type: str, words: int, percent: int) -> Da
                     common = np.add.reduceat(own[place], begins[:-1])
                     return 100 * common >= percent * (sizes + sizes[i] - common)
 
-                top[low:high] = low + roots(high - low, linked)
+                top[low:high] = low + new_links(high - low, linked, None if known is None else known[low:high])
             yield _links(batch.column("id"), top)
 
     id_and_set = members.mapInArrow(sets, f"id {id_type}, cluster {id_type}, shingles binary")
     full = save(id_and_set.where("length(shingles) > 0"), "sets")
-    return in_blocks(full, "cluster", full.drop("cluster"), "id", 50).mapInArrow(
-        similar, f"a {id_type}, b {id_type}"
-    )
+    return group_components(full, "cluster", full.drop("cluster"), "id", similar, 50)
 
 
 def _links(ids: pa.Array, top: np.ndarray) -> pa.RecordBatch:

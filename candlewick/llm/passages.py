@@ -14,6 +14,10 @@ from candlewick.llm.texts import BLANK, BYTE_VALUES, span_hashes, text_runs
 
 #: One in so many words begins a chunk.
 CHUNK_WORDS = 3
+#: Text without blanks for this many bytes, as Chinese or Thai is written, is cut between
+#: characters: one in ``CHUNK_CHARACTERS`` begins a chunk.
+UNSPACED_BYTES = 32
+CHUNK_CHARACTERS = 16
 #: Bytes after which a stretch without a cut is cut all the same.
 LONGEST = 512
 #: Chunks go where this many bytes or more of them stand in the same row in one earlier place.
@@ -27,7 +31,8 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     The gear hash shifts by one bit a byte, so 16 bits hold the last 16 bytes. A word begins a
     chunk if the hash of what stands before it is small. An insertion moves the following
-    cuts along with the text.
+    cuts along with the text. Where no blank stands for ``UNSPACED_BYTES``, characters take
+    the place of words.
     """
     gear = _GEAR[data]
     for step in (1, 2, 4, 8):
@@ -35,7 +40,10 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     blank = BLANK[data]
     cut = np.zeros(len(data), dtype=bool)
     cut[1:] = blank[:-1] & ~blank[1:] & (gear[:-1] < (1 << 16) // CHUNK_WORDS)
-    cut[offsets[offsets < len(data)]] = True
+    begins = offsets[offsets < len(data)]
+    places = _unspaced(data, blank, begins)
+    cut[places] = gear[places - 1] < (1 << 16) // CHUNK_CHARACTERS
+    cut[begins] = True
     starts = np.flatnonzero(cut)
     lengths = np.diff(np.r_[starts, len(data)])
     long = np.flatnonzero(lengths > LONGEST)
@@ -49,6 +57,18 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _unspaced(data: np.ndarray, blank: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """First bytes of the characters that have no blank in the ``UNSPACED_BYTES`` before them."""
+    edge = blank.copy()
+    edge[begins] = True
+    edges = np.flatnonzero(edge)
+    rest = np.diff(np.r_[edges, len(data)]) - UNSPACED_BYTES - 1
+    edges, rest = edges[rest > 0], rest[rest > 0]
+    ramp = np.arange(rest.sum()) - np.repeat(np.cumsum(rest) - rest, rest)
+    places = np.repeat(edges + UNSPACED_BYTES + 1, rest) + ramp
+    return places[(data[places] & 0xC0) != 0x80]
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove passages that stand in a document with a smaller key, or earlier in the same one.
 

@@ -212,6 +212,8 @@ def _exact_nodes(prefixes: DataFrame) -> DataFrame:
     A node's smallest member is also the smallest member of every node further down its own
     path. What a node adds to its ancestors is therefore noted on its smallest member's
     path, and each node sums up the notes of its members.
+
+    A parent that isn't among these prefixes surely has one member, the node's own.
     """
     nodes = save(
         prefixes.groupBy("node").agg(
@@ -244,8 +246,10 @@ def _exact_nodes(prefixes: DataFrame) -> DataFrame:
         F.coalesce(F.sum("saved"), F.lit(0)).alias("saved_tokens"),
     )
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    only = F.when(F.col("depth") > 0, F.col("conv_id"))
     return (
         nodes.join(parents, "parent", "left")
+        .withColumn("parent_conv_id", F.coalesce("parent_conv_id", only))
         .join(sums, "node")
         .select(
             "node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens"

@@ -72,3 +72,15 @@ def test_missing_ids_repeated_turns_and_no_rows(spark):
     turns = spark.createDataFrame(rows, SCHEMA)
     assert set(found(turns)) == expected({4: [("user", "same")] * 2})
     assert found(turns.limit(0)) == []
+
+
+def test_lone_turns_that_look_shared_keep_their_parent(spark, monkeypatch):
+    # A narrow sketch takes many turns for shared ones. Made-up chat turns.
+    monkeypatch.setattr(trie_module, "LEAST_WIDTH", trie_module.BLOCK)
+    monkeypatch.setattr(trie_module, "MOST_WIDTH", trie_module.BLOCK)
+    conversations = {conv: [("user", f"line {turn} of {conv}") for turn in range(12)] for conv in range(300)}
+    rows = [(conv, n, *turn, 7) for conv, turns in conversations.items() for n, turn in enumerate(turns)]
+    parents = {x[:3] for x in found(spark.createDataFrame(rows, SCHEMA))}
+    assert parents == {(0, 0, None)} | {
+        (conv, depth, conv if depth > 1 else 0) for conv in conversations for depth in range(1, 13)
+    }

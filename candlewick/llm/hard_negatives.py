@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import save
+from candlewick.llm.texts import lists
 
 #: Rows that the two codebooks are fitted on; every row is then indexed.
 SAMPLE_ROWS = 20_000
 #: Codes of a half follow the number of rows, up to this many; cells are their pairs.
 MOST_CODES = 256
 CELL_ROWS = 500
-#: Rows of a cell that meet the searching anchors at a time, and anchors at a time.
-BLOCK_ROWS = 2000
+#: Rows of neighbouring cells that meet the searching anchors at a time, and anchors at a time.
+#: An anchor travels once to each block it visits, however many of its cells it visits there.
+BLOCK_ROWS = 10_000
 BLOCK_ANCHORS = 250
 #: Rows that an anchor visits in the first round; each further round visits up to 16 times more.
 FIRST_ROWS = 4000
@@ -173,11 +175,14 @@ def _search(rows: DataFrame, cells: Cells, asks: DataFrame, k: int, same_label:
     ``low`` and ``high`` are arrays with the ends of the windows, null where open. Returns
     ``ask``, ``window``, ``rank``, ``id`` and ``score``.
     """
-    sizes = cells.counts.ravel().tolist()
-    parts = asks.sparkSession.createDataFrame(
-        [(n, -(-size // BLOCK_ROWS)) for n, size in enumerate(sizes) if size], "cell int, parts int"
+    sizes = cells.counts.ravel()
+    begins = np.cumsum(sizes) - sizes
+    spans = begins // BLOCK_ROWS, (begins + sizes - 1) // BLOCK_ROWS
+    places = asks.sparkSession.createDataFrame(
+        [(n, int(begins[n]), int(sizes[n])) for n in np.flatnonzero(sizes).tolist()], "cell int, begins long, size long"
     )
-    stored = rows.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    place = F.col("begins") + F.pmod(F.xxhash64("id"), "size")
+    stored = rows.join(places, "cell").select(*rows.columns, F.floor(place / BLOCK_ROWS).cast("int").alias("block"))
     waiting = asks.withColumn("seen", F.lit(0))
     best, limit = None, FIRST_ROWS
     while best is None or not waiting.isEmpty():
@@ -197,21 +202,18 @@ def _search(rows: DataFrame, cells: Cells, asks: DataFrame, k: int, same_label:
                 batch = batch.drop_columns(["seen"])
                 batch = batch.append_column("seen", pa.array(seen, type=pa.int32()))
                 batch = batch.append_column("rest", pa.array(rest, type=pa.float64()))
-                yield batch.append_column("cells", pa.array(visited, type=pa.list_(pa.int32())))
+                yield batch.append_column("visits", _by_block(visited, *spans))
 
         fields = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in asks.schema)
-        visiting = save(
-            waiting.mapInArrow(visit, f"{fields}, seen int, rest double, cells array<int>"), "visits"
-        )
-        visits = visiting.select(*asks.columns, F.explode("cells").alias("cell")).join(parts, "cell")
-        visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
-        visited = visiting.select(F.explode("cells").alias("cell")).distinct()
+        visits = "visits array<struct<block: int, cells: array<int>>>"
+        visiting = save(waiting.repartition("ask").mapInArrow(visit, f"{fields}, seen int, rest double, {visits}"), "visits")
+        visits = visiting.select(*asks.columns, F.inline("visits"))
         blocks = (
-            stored.join(visited, "cell", "left_semi")
-            .select("id", "label", "vector", "cell", "part")
-            .unionByName(visits.drop("parts"), allowMissingColumns=True)
-            .repartition("cell", "part")
-            .sortWithinPartitions("cell", "part", F.asc_nulls_first("ask"), "id")
+            stored.join(visiting.select(F.inline("visits")).select("block").distinct(), "block", "left_semi")
+            .select("id", "label", "vector", "cell", "block")
+            .unionByName(visits, allowMissingColumns=True)
+            .repartition("block")
+            .sortWithinPartitions("block", F.asc_nulls_first("ask"), "id")
         )
         id_type = asks.schema["id"].dataType.simpleString()
         found = blocks.mapInArrow(
@@ -221,7 +223,7 @@ def _search(rows: DataFrame, cells: Cells, asks: DataFrame, k: int, same_label:
             found = found.union(best.drop("rank"))
         order = Window.partitionBy("ask", "window").orderBy(F.desc("score"), "id")
         best = save(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "best-rows")
-        waiting = save(_still_open(visiting.drop("cells"), best, k), "open-asks")
+        waiting = save(_still_open(visiting.drop("visits"), best, k), "open-asks")
         limit *= ROUND_GROWTH
     return best.select("ask", "window", "rank", "id", "score")
 
@@ -292,22 +294,43 @@ def _next_cells(
     return cells, at, float("-inf")
 
 
+def _by_block(visited: Iterable[list[int]], first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The blocks that each ask visits, with its cells there; a cell lies in its ``first`` to ``last`` block."""
+    cells, blocks, cuts, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+    for own in visited:
+        own = np.sort(np.array(own, dtype=np.int64))
+        # Cells lie one after another, so their blocks ascend too.
+        times = last[own] - first[own] + 1
+        block = np.repeat(first[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        block, n = np.unique(block, return_counts=True)
+        cells.append(np.repeat(own, times))
+        blocks.append(block)
+        cuts.append(n)
+        sizes.append(len(block))
+    inner = lists(np.concatenate(cells).astype(np.int32), np.concatenate(cuts))
+    pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(blocks).astype(np.int32)), inner], ["block", "cells"])
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], type=pa.int32()), pairs)
+
+
 def _meet(batches: Iterator[pa.RecordBatch], k: int, same_label: bool) -> Iterator[pa.RecordBatch]:
     """Score asks against the rows of their block, which come before them."""
     place, held = None, []
     for batch in batches:
         if not batch.num_rows:
             continue
-        places = np.stack([batch.column(x).to_numpy(zero_copy_only=False) for x in ("cell", "part")])
+        places = batch.column("block").to_numpy(zero_copy_only=False)
         asks = batch.column("ask").is_valid().to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((places[:, 1:] != places[:, :-1]).any(axis=0) | (asks[1:] != asks[:-1])) + 1
+        cuts = np.flatnonzero((places[1:] != places[:-1]) | (asks[1:] != asks[:-1])) + 1
         bounds = [0, *cuts.tolist(), batch.num_rows]
         for low, high in zip(bounds, bounds[1:], strict=False):
-            if place != tuple(places[:, low]):
-                place, held = tuple(places[:, low]), []
+            if place != places[low]:
+                place, held = places[low], []
             if not asks[low]:
                 held.append(batch.slice(low, high - low))
                 continue
+            if not held:
+                # Rows that repeat a key lie together and can leave a block empty.
+                continue
             if len(held) > 1:
                 held = [pa.concat_batches(held)]
             for start in range(low, high, BLOCK_ANCHORS):
@@ -315,7 +338,7 @@ def _meet(batches: Iterator[pa.RecordBatch], k: int, same_label: bool) -> Iterat
 
 
 def _best(asks: pa.RecordBatch, rows: pa.RecordBatch, k: int, same_label: bool) -> pa.RecordBatch:
-    """The best ``k`` rows of the block in each window of each ask."""
+    """The best ``k`` rows in each window of each ask, among those of the block's cells that it visits."""
     left, right = _matrix(asks), _matrix(rows)
     largest = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * max(left.shape[1], 1)
     if largest < 2**53:
@@ -325,9 +348,12 @@ def _best(asks: pa.RecordBatch, rows: pa.RecordBatch, k: int, same_label: bool)
     ids, labels = (rows.column(x).to_numpy(zero_copy_only=False) for x in ("id", "label"))
     own_ids, own_labels = (asks.column(x).to_numpy(zero_copy_only=False) for x in ("id", "label"))
     lows, highs = asks.column("low").to_pylist(), asks.column("high").to_pylist()
+    cells, cell = np.unique(rows.column("cell").to_numpy(zero_copy_only=False), return_inverse=True)
     found = []
     for n, ask in enumerate(asks.column("ask").to_pylist()):
-        fits = np.flatnonzero(((labels == own_labels[n]) == same_label) & (ids != own_ids[n]))
+        visited = np.isin(cells, asks.column("cells")[n].values.to_numpy())
+        fits = visited[cell] & ((labels == own_labels[n]) == same_label) & (ids != own_ids[n])
+        fits = np.flatnonzero(fits & (scores[n] >= _floor(lows[n])))
         fits = fits[np.argsort(-scores[n, fits], kind="stable")]
         falling = -scores[n, fits]
         for window, (low, high) in enumerate(zip(lows[n], highs[n], strict=True)):

@@ -58,3 +58,29 @@ def test_huge_values_repeated_keys_and_no_rows(spark):
     assert set(got) == expected(rows, 50)
     assert found(spark, rows[:1], 50) == []
     assert found(spark, [(None, None, None)], 50) == []
+
+
+def test_rows_of_one_key_leave_other_blocks_empty(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK_ROWS", 5)
+    rows = [(0, [9, 1], 1), (1, [8, 3], 1), *[(3, [6, 2], 2)] * 40]
+    assert set(found(spark, rows, 50)) == expected(rows, 50)
+
+
+def test_an_anchor_travels_once_to_each_block(spark, monkeypatch):
+    monkeypatch.setattr(module, "CELL_ROWS", 5)
+    sent = []
+    save = module.save
+
+    def kept(df, name):
+        saved = save(df, name)
+        if name == "visits":
+            sent.append(saved)
+        return saved
+
+    monkeypatch.setattr(module, "save", kept)
+    random = np.random.default_rng(6)
+    rows = [(n, random.integers(-90, 90, 8).tolist(), n % 3) for n in range(400)]
+    assert set(found(spark, rows, 40)) == expected(rows, 40)
+    # All rows fit into one block, and many cells are visited there.
+    assert sent and all(x.where("size(visits) > 1").isEmpty() for x in sent)
+    assert sent[0].selectExpr("max(size(visits[0].cells))").first()[0] > 10

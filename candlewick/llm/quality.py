@@ -1,4 +1,8 @@
-"""Text quality by the perplexity of a modified Kneser-Ney model trained on trusted text."""
+"""Text quality by the perplexity of a modified Kneser-Ney model trained on trusted text.
+
+The model is a table of character grams that grows with the text. Documents meet it in a join:
+each block of them asks for the grams that it holds, and gets their probabilities back.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import save
 from candlewick.llm.texts import text_runs
 
-#: Characters that have a symbol of their own; digits, capitals, letters outside ASCII and all
-#: other characters have one symbol each, and one symbol stands before a text.
-OWN = "abcdefghijklmnopqrstuvwxyz \n.,;:!?'\"-"
-DIGIT, CAPITAL, LETTER, OTHER, START = range(len(OWN), len(OWN) + 5)
-SYMBOLS = START + 1
+#: Characters of a gram. Each is a 16-bit unit of UTF-16, so that a gram fits in a long.
 ORDER = 4
+#: Units that stand before a text.
+START = bytes(2 * (ORDER - 1))
+#: Text that is scored together. Larger blocks ask for fewer grams in all.
+BLOCK_BYTES = 1 << 24
 #: The share of a language's trusted texts that the highest perplexity that is kept would keep.
 QUANTILE = 0.999
 #: How much higher a text's perplexity may be: the trusted texts have trained the model.
@@ -26,102 +30,134 @@ SLACK = 1.05
 PRIOR_SYMBOLS = 200
 
 
-def _symbol_table() -> np.ndarray:
-    """Symbol of each UTF-8 byte; -1 for bytes inside a character."""
-    table = np.full(256, OTHER, dtype=np.int64)
-    table[0x80:0xC0] = -1
-    table[0xC3:0xE0] = LETTER
-    table[ord("A") : ord("Z") + 1] = CAPITAL
-    table[ord("0") : ord("9") + 1] = DIGIT
-    for i, character in enumerate(OWN):
-        table[ord(character)] = i
-    return table
-
-
-_TABLE = _symbol_table()
-
-
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the grams that end at each character, and where each text's grams begin."""
-    symbols = _TABLE[data]
-    inside = symbols >= 0
-    begins = np.r_[0, np.cumsum(inside)][offsets]
-    symbols = symbols[inside]
-    grams = symbols.copy()
-    place = np.arange(len(symbols)) - np.repeat(begins[:-1], np.diff(begins))
-    for back in range(1, ORDER):
-        before = np.r_[np.full(back, START), symbols[:-back]][: len(symbols)]
-        before[place < back] = START
-        grams += before * SYMBOLS**back
-    return grams, begins
-
-
-def train(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """Base-2 logarithms of the probability of every gram's last symbol, as one flat array.
-
-    The grams of all texts are counted on Spark. Their number is bounded by the alphabet
-    (44^4, 3.7 million), so the summed counts and the finished model have a fixed size,
-    however much text there is.
+    """The grams that end at each character, and where each text's grams begin."""
+    whole, ends = data.tobytes(), offsets.tolist()
+    texts = [
+        START + whole[first:last].decode("utf-8", "replace").encode("utf-16-le")
+        for first, last in zip(ends[:-1], ends[1:], strict=True)
+    ]
+    after = np.cumsum([len(x) // 2 for x in texts])
+    units = np.frombuffer(b"".join(texts), dtype=np.uint16).astype(np.uint64)
+    count = len(units) - ORDER + 1
+    grams = np.zeros(count, dtype=np.uint64)
+    for place in range(ORDER):
+        grams = grams << np.uint64(16) | units[place : place + count]
+    # Grams that begin in one text and end in the next are none.
+    inside = np.ones(len(units), dtype=bool)
+    inside[(after[:, None] - np.arange(1, ORDER)).ravel()] = False
+    begins = np.r_[0, after - (ORDER - 1) * np.arange(1, len(after) + 1)]
+    return grams[inside[:count]].view(np.int64), begins
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams with the sum of their counts."""
+    if not len(grams):
+        return grams, counts
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+    return grams[first], np.add.reduceat(counts[order], first)
+
+
+def train(texts: DataFrame, text: str = "text", trusted: str = "trusted") -> DataFrame:
+    """``gram`` and ``bits``: what the last character of each gram in any text costs.
+
+    Only rows whose ``trusted`` is true train the model. The grams of the others have their
+    probabilities from shorter grams, so that a join finds every gram of ``texts``.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER, dtype=np.int64)
+        found, n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for batch in batches:
-            for _, data, offsets in text_runs(batch, text, 1 << 22):
-                total += np.bincount(_grams(data, offsets)[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
+            for part, data, offsets in text_runs(batch, text):
+                grams, begins = _grams(data, offsets)
+                learned = part.column(trusted).to_numpy(zero_copy_only=False).astype(np.int64)
+                some = _summed(grams, np.repeat(learned, np.diff(begins)))
+                found, n = _summed(np.r_[found, some[0]], np.r_[n, some[1]])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["gram", "n"])
+
+    counts = texts.select(text, trusted).mapInArrow(counted, "gram bigint, n bigint")
+    return _kneser_ney(save(counts.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts"))
+
 
-    counts = texts.select(text).mapInArrow(counted, "gram bigint, n bigint")
-    summed = counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(SYMBOLS**ORDER, dtype=np.float64)
-    total[summed["gram"].to_numpy()] = summed["n"].to_numpy()
-    return _kneser_ney(total.reshape((SYMBOLS,) * ORDER))
+def _ending(length: int) -> Column:
+    """The last characters of a gram."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 16 * length) - 1))
 
 
-def _kneser_ney(counts: np.ndarray) -> np.ndarray:
+def _kneser_ney(counts: DataFrame) -> DataFrame:
     """Interpolated modified Kneser-Ney over all orders.
 
-    The highest order uses the counts; a lower one counts the different symbols that stand
+    The highest order uses the counts; a lower one counts the different characters that stand
     before a gram. Each order takes one of three discounts from a count, by its size, and
     gives what it takes to the order below.
     """
     levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0).astype(np.float64))
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for level in reversed(levels):
-        ones, twos, threes, fours = (max(1, int((level == i).sum())) for i in (1, 2, 3, 4))
+    for length in range(ORDER - 1, 0, -1):
+        shorter = levels[-1].groupBy(_ending(length).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n"))
+        levels.append(save(shorter, "gram-counts"))
+    chances = None
+    for length, level in enumerate(reversed(levels), 1):
+        sizes = level.agg(F.count("*"), *[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()
+        ones, twos, threes, fours = (max(1, x) for x in sizes[1:])
         share = ones / (ones + 2 * twos)
         taken = [1 - 2 * share * twos / ones, 2 - 3 * share * threes / twos, 3 - 4 * share * fours / threes]
-        discounts = np.r_[0, np.clip(taken, 0.1, [1, 2, 3])]
-        discount = discounts[np.minimum(level, 3).astype(np.int64)]
-        whole = level.sum(axis=-1, keepdims=True)
-        rest = discount.sum(axis=-1, keepdims=True)
-        known = np.where(whole > 0, whole, 1)
-        chance = (level - discount) / known + np.where(whole > 0, rest / known, 1) * chance
-    return np.log2(chance).astype(np.float32).ravel()
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, key: str, text: str, *others: str) -> DataFrame:
-    """``key``, the other columns named, and ``bits`` (total) and ``symbols`` of each text."""
-    names = [key, *others]
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.select(*dict.fromkeys([*names, text]))
+        discounts = [0.0, *(float(min(max(x, 0.1), most)) for most, x in enumerate(taken, 1))]
+        discount = F.get(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int"))
+        # A window holds the grams with the same beginning: one for each last character at most.
+        same = Window.partitionBy(F.shiftrightunsigned("gram", 16))
+        whole = F.sum("n").over(same)
+        own = F.when(whole > 0, (F.col("n") - discount) / whole).otherwise(0.0)
+        rest = F.when(whole > 0, F.sum(discount).over(same) / whole).otherwise(1.0)
+        level = level.select("gram", own.alias("own"), rest.alias("rest"))
+        if chances is None:
+            lower = F.lit(1 / max(1, sizes[0]))
+        else:
+            level = level.withColumn("ending", _ending(length - 1)).join(chances, "ending")
+            lower = F.col("chance")
+        chances = level.select(F.col("gram").alias("ending"), (F.col("own") + F.col("rest") * lower).alias("chance"))
+    return save(chances.select(F.col("ending").alias("gram"), F.log2("chance").alias("bits")), "gram-bits")
+
+
+def perplexities(docs: DataFrame, model: DataFrame, key: str, text: str, *others: str) -> DataFrame:
+    """``key``, the other columns named, and ``bits`` (total) and ``symbols`` of each text.
+
+    ``model`` has to know every gram of the texts, see :func:`train`.
+    """
+    names = list(dict.fromkeys([key, *others]))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    block = F.pmod(F.xxhash64(key, text), F.lit(size // BLOCK_BYTES + 1)).alias("_block")
+    # Both uses of these rows read one shuffle.
+    placed = docs.select(*dict.fromkeys([*names, text]), block).groupBy("_block")
     fields = [f"`{x.name}` {x.dataType.simpleString()}" for x in docs.select(*names).schema]
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def asked(rows: pa.Table) -> pa.Table:
+        found = np.empty(0, dtype=np.int64)
+        for batch in rows.to_batches():
+            for _, data, offsets in text_runs(batch, text):
+                found = np.sort(np.r_[found, _grams(data, offsets)[0]])
+                found = found[np.r_[True, found[1:] != found[:-1]][: len(found)]]
+        return pa.table({"_block": pa.repeat(rows["_block"][0], len(found)), "gram": found})
+
+    def scored(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        known, bits = answers["gram"].to_numpy(), answers["bits"].to_numpy()
+        order = np.argsort(known)
+        known, bits = known[order], bits[order]
+        parts = []
+        for batch in rows.to_batches():
             for part, data, offsets in text_runs(batch, text):
                 grams, begins = _grams(data, offsets)
-                sums = np.r_[0, np.cumsum(shared.value[grams], dtype=np.float64)]
+                sums = np.r_[0, np.cumsum(bits[np.searchsorted(known, grams)])]
                 columns = [part.column(x) for x in names]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(-np.diff(sums[begins])), pa.array(np.diff(begins).astype(np.int64))],
-                    names=[*names, "bits", "symbols"],
-                )
+                totals = [pa.array(-np.diff(sums[begins])), pa.array(np.diff(begins))]
+                parts.append(pa.RecordBatch.from_arrays([*columns, *totals], names=[*names, "bits", "symbols"]))
+        return pa.Table.from_batches(parts)
 
-    return kept.mapInArrow(scored, ", ".join([*fields, "bits double", "symbols bigint"]))
+    answers = placed.applyInArrow(asked, "_block bigint, gram bigint").join(model, "gram")
+    return placed.cogroup(answers.select("_block", "gram", "bits").groupBy("_block")).applyInArrow(
+        scored, ", ".join([*fields, "bits double", "symbols bigint"])
+    )
 
 
 def text_quality(
@@ -142,12 +178,12 @@ def text_quality(
 
     Languages (null included) without trusted texts take the quantile of all trusted
     texts. Null and empty texts are not kept. Without any trusted text there is nothing to
-    compare with, and every text that isn't empty is kept. ``docs`` is read three times, and once more for ``others``.
+    compare with, and every text that isn't empty is kept. ``docs`` is read three times.
     """
     names = trusted.select(key).where(F.col(key).isNotNull()).distinct()
-    # Labels grow with the corpus, so this join is a shuffle at any size.
-    model = train(docs.select(key, text).join(names.hint("merge"), key, "left_semi"), text)
-    scored = save(perplexities(docs, model, key, text, lang), "perplexities")
+    marked = docs.select(key, text).join(names.withColumn("trusted", F.lit(True)), key, "left")
+    model = train(marked.select(text, F.coalesce("trusted", F.lit(False)).alias("_trusted")), text, "_trusted")
+    scored = save(perplexities(docs, model, key, text, lang, *others), "perplexities")
     known = scored.join(names, key, "left_semi").where("symbols > 0")
     average = known.agg(F.sum("bits") / F.sum("symbols")).first()[0] or 0.0
     value = F.pow(
@@ -157,9 +193,8 @@ def text_quality(
     limits = known.groupBy(F.col(lang).alias("of")).agg(highest.alias("own"))
     every = F.lit(known.agg(highest).first()[0]).cast("double")
     fits = F.coalesce(value <= SLACK * F.coalesce("own", every), F.lit(True)) & (F.col("symbols") > 0)
-    rows = perplexities(docs, model, key, text, lang, *others) if others else scored
     return (
-        rows.join(F.broadcast(limits), F.col(lang).eqNullSafe(F.col("of")), "left")
+        scored.join(F.broadcast(limits), F.col(lang).eqNullSafe(F.col("of")), "left")
         .select(
             key,
             lang,

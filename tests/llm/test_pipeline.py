@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from corpus_pipeline import keep_good_text, keep_one_of_near_duplicates
+from tests.llm.test_quality import made_up
 from tests.llm.test_texts import words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -49,3 +50,13 @@ def test_columns_named_like_a_verdict_pass_through(spark, tmp_path):
     docs = documents(spark, [(0, words(0, 150))]).selectExpr("*", "'x' AS kept", "1 AS bits", "2 AS perplexity", "3 AS symbols")
     (row,) = keep_good_text(spark, docs, str(tmp_path)).collect()
     assert (row["kept"], row["bits"], row["perplexity"], row["symbols"]) == ("x", 1, 2, 3)
+
+
+def test_junk_in_any_script_leaves(spark, tmp_path):
+    # Texts of the first letters are good, those of the others are junk; both are made up for this test.
+    good = [made_up("абвгде", i) for i in range(42)]
+    docs = documents(spark, [*enumerate(good), (42, made_up("жзиклм", 0))])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = keep_good_text(spark, docs, str(tmp_path)).collect()
+    assert {x["doc_id"]: x["text"] for x in kept if x["doc_id"] >= 40} == {40: good[40], 41: good[41]}

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators.scoring import first_missing_feature, prediction_id, version_label
 from candlewick.operators.store import advance_snapshot, compact_feature_store, materialize_online_features
 from candlewick.operators.trees import score_with_trees
+from candlewick.session import materialize
 from candlewick.streaming.common import has_batches, latest_by, read_batches, write_batch
 
 KEY = ["symbol", "event_timestamp"]
@@ -42,7 +43,7 @@ def start(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = compact_feature_store(batch)
+        rows = materialize(compact_feature_store(batch))
         if has_batches(spark, snap_dir):
             prev = read_batches(spark, snap_dir).where(F.col("batch_id") < batch_id)
             newest = prev.agg(F.max("batch_id")).first()[0]
